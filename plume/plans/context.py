@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plume.operators import cleaning, summary
+from plume.operators import cleaning, features, models, selection, summary
 from plume.operators.joins import run_bound_of
 from plume.session import materialize
 from plume.sources import tables
@@ -60,3 +60,48 @@ class Stages:
     def timed(self) -> DataFrame:
         """Uncleaned sample lines with their normalised timestamp (the modelling path)."""
         return cleaning.normalize_time(self.read, run_bound=self.run_bound)
+
+    # ------------------------------------------------------------ modelling
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """Training matrix of both splits (lag 10, window 10), computed once per job."""
+        return materialize(features.training_matrix(self.read, self.runs, self.samples,
+                                                     run_bound=self.run_bound))
+
+    @cached_property
+    def train_rows(self) -> DataFrame:
+        return features.complete_rows(self.matrix, "train")
+
+    @cached_property
+    def test_rows(self) -> DataFrame:
+        return features.complete_rows(self.matrix, "test")
+
+    @cached_property
+    def scaling(self):
+        return models.standardize(self.train_rows)
+
+    @cached_property
+    def selection(self):
+        return selection.prepare(self.matrix)
+
+    @cached_property
+    def ridge(self):
+        return models.fit_ridge(self.train_rows, 1.0, scaling=self.scaling)
+
+    @cached_property
+    def linear(self):
+        return models.fit_linear(self.train_rows, scaling=self.scaling)
+
+    @cached_property
+    def forest(self):
+        return models.fit_random_forest(self.train_rows)
+
+    @cached_property
+    def boosted(self):
+        return models.fit_boosted_trees(self.train_rows)
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Test predictions of the default models (ridge and boosted trees)."""
+        return materialize(models.predict([self.ridge, self.boosted], self.test_rows))

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
                 app_name: str = "plume", conf: dict | None = None) -> SparkSession:
     """Return the active session or build one with plume's defaults."""
@@ -28,6 +31,9 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM is the only executor.
+        settings["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
