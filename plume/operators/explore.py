@@ -61,7 +61,7 @@ def _skew_col():
 def summary_stats(table: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Distribution of every numeric column for the train runs, the test runs and all runs."""
     long = unpivot(table.withColumn("_splits", F.array("split", F.lit("all"))),
-                   columns, keep=["_splits"])
+                   columns, keep=["_splits"], drop_nulls=False)
     long = long.select(F.explode("_splits").alias("split"), "feature", "value")
     out = long.groupBy("split", "feature").agg(*_dist_aggs())
     return out.select(
