@@ -30,8 +30,13 @@ BLOCK_SIZE = 1 << 20
 UNBOUNDED = Window.unboundedPreceding
 
 
-def _blk(order: str, block: int):
-    return F.floor(F.col(order) / F.lit(block)).cast("long")
+def block_size(block: int | None = None) -> int:
+    """The given block size, else the module setting (read at call time)."""
+    return block or BLOCK_SIZE
+
+
+def _blk(order: str, block: int | None):
+    return F.floor(F.col(order) / F.lit(block_size(block))).cast("long")
 
 
 def _block_offsets(counts: DataFrame, keys: list[str], total: str | None) -> DataFrame:
@@ -45,7 +50,7 @@ def _block_offsets(counts: DataFrame, keys: list[str], total: str | None) -> Dat
 
 
 def row_index(df: DataFrame, keys: list[str], order: str, name: str = "row_idx",
-              block: int = BLOCK_SIZE, total: str | None = None) -> DataFrame:
+              block: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``name``, the 0-based place of each row within ``keys`` ordered by ``order``.
 
     ``order`` must be integral and unique within a key. With ``total`` set the
@@ -60,7 +65,7 @@ def row_index(df: DataFrame, keys: list[str], order: str, name: str = "row_idx",
 
 
 def with_lags(df: DataFrame, keys: list[str], order: str, lags: dict[str, list[int]],
-              block: int = BLOCK_SIZE, index: str | None = "row_idx",
+              block: int | None = None, index: str | None = "row_idx",
               total: str | None = "n_rows", prefix: str = "") -> DataFrame:
     """Add ``{prefix}{c}_lag{j}``: the value of ``c`` j rows earlier in the key.
 
@@ -115,7 +120,7 @@ def _ignore_nulls(fn: str, column: str, keys: list[str], idx: str):
 
 
 def carry_neighbours(df: DataFrame, keys: list[str], values: list[str], idx: str = "pos",
-                     pos: str = "pos", block: int = BLOCK_SIZE) -> DataFrame:
+                     pos: str = "pos", block: int | None = None) -> DataFrame:
     """For every row, the nearest non-null of each column before and after it (exclusive).
 
     Adds ``_{c}_prev_pos``, ``_{c}_prev``, ``_{c}_next_pos`` and ``_{c}_next``

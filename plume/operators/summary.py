@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plume.functions import SAMPLE_RATE_HZ
-from plume.operators.series import BLOCK_SIZE, UNBOUNDED
+from plume.operators.series import UNBOUNDED, block_size
 
 CHANNELS = ("thrust", "mfr")
 ACTIVE_COLUMNS = [f"{c}_{s}" for c in CHANNELS for s in ("mean", "std", "min", "max", "median")]
@@ -49,7 +49,7 @@ def _pulse_aggs(hz: float):
             (on_rows / F.count(F.lit(1))).alias("duty_cycle")]
 
 
-def pulse_rows(clean: DataFrame, block: int = BLOCK_SIZE) -> DataFrame:
+def pulse_rows(clean: DataFrame, block: int | None = None) -> DataFrame:
     """Mark pulse starts, 0-to-1 steps and each start's duration in positions.
 
     A pulse starts at a 0-to-1 step or at an ON first row and ends at the next
@@ -58,7 +58,7 @@ def pulse_rows(clean: DataFrame, block: int = BLOCK_SIZE) -> DataFrame:
     (the previous row's command, the next OFF row) comes from a table with
     one row per (run, block).
     """
-    d = clean.withColumn("_blk", F.floor(F.col("pos") / F.lit(block)).cast("long"))
+    d = clean.withColumn("_blk", F.floor(F.col("pos") / F.lit(block_size(block))).cast("long"))
     w = Window.partitionBy("uid", "_blk").orderBy("pos")
     off_pos = F.when(F.col("ton") != 1, F.col("pos"))
     next_off = F.expr("lead(_off) IGNORE NULLS OVER (PARTITION BY uid, _blk ORDER BY pos)")

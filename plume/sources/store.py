@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from plume.operators import moments as mo
 from plume.operators.cleaning import CLEAN_SAMPLE_COLUMNS
 from plume.operators.models import FittedModel
-from plume.operators.series import BLOCK_SIZE
+from plume.operators.series import block_size
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -30,13 +30,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_clean_samples(clean: DataFrame, path: str, block: int = BLOCK_SIZE) -> DataFrame:
+def write_clean_samples(clean: DataFrame, path: str, block: int | None = None) -> DataFrame:
     """Store cleaned samples with one folder per run, rows in pos order; return the stored table.
 
     Rows are spread over tasks by (run, position block), so a long run is
     written by several tasks into several files of its folder.
     """
-    (clean.repartition("uid", F.floor(F.col("pos") / F.lit(block)))
+    (clean.repartition("uid", F.floor(F.col("pos") / F.lit(block_size(block))))
      .sortWithinPartitions("uid", "pos")
      .write.mode("overwrite").partitionBy("uid").parquet(path))
     return read_clean_samples(clean.sparkSession, path)
