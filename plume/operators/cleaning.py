@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from plume.functions import code_value, seconds_between, split_of, text_flag, time_text_micros
 from plume.operators.joins import attach, attach_single_row, join_single_rows
 from plume.operators.series import carry_neighbours
+from plume.session import materialize
 from plume.sources.tables import REGISTER_COLUMNS, SAMPLE_COLUMNS, usable_runs
 
 # Physically possible ranges, inclusive: thrust in newtons, mass flow in mg/s.
@@ -131,7 +132,9 @@ def clean_samples(read: DataFrame, audit: DataFrame, run_bound: int | None = Non
     ok = read.join(usable_runs(audit), "uid", "left_semi")
     d = normalize_time(ok, run_bound=run_bound)
     d = coerce_codes(d)
-    d = interpolate_gaps(d)
+    # The median fill reads the interpolated rows three times (null counts,
+    # medians, the fill itself): store them once instead of recomputing.
+    d = materialize(interpolate_gaps(d))
     d = fill_run_medians(d, run_bound=run_bound)
     return drop_duplicate_rows(d, ("timestamp", "ton", "thrust", "mfr", "vl", "anomaly_code")).select(
         *CLEAN_SAMPLE_COLUMNS)

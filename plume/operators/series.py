@@ -72,20 +72,23 @@ def with_lags(df: DataFrame, keys: list[str], order: str, lags: dict[str, list[i
     A lag before the key's first row is null and a lag never reads another
     key. Optionally adds the row's 0-based place (``index``) and the key's row
     count (``total``). Exact for any gaps in ``order``.
+
+    One sliding frame per (key, block) collects the previous ``depth`` rows;
+    rows near a block's start also see the last ``depth`` rows of the blocks
+    before it, carried through the small per-block table.
     """
     depth = max(max(js) for js in lags.values())
     cols = list(lags)
     d = df.withColumn("_blk", _blk(order, block))
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
-    d = d.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_bn", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_blk")))
-    for c in cols:
-        for j in lags[c]:
-            d = d.withColumn(f"_in_{c}_{j}", F.lag(c, j).over(w))
+    d = (d.withColumn("_rn", F.row_number().over(w))
+         .withColumn("_prev", F.collect_list(F.struct(*[F.col(c) for c in cols])).over(w.rowsBetween(-depth, -1)))
+         # A row is among the last `depth` of its block when nothing lies `depth` rows ahead.
+         .withColumn("_tail_row", F.lead(F.lit(1), depth).over(w).isNull()))
     # Last `depth` rows of every block, as a sorted array on one row per block.
-    tails = (d.where(F.col("_rn") > F.col("_bn") - depth)
+    tails = (d.where(F.col("_tail_row"))
              .groupBy(*keys, "_blk")
-             .agg(F.first("_bn").alias("_bn"),
+             .agg(F.max("_rn").alias("_bn"),
                   F.array_sort(F.collect_list(F.struct(
                       F.col("_blk").alias("b"), F.col("_rn").alias("r"),
                       *[F.col(c).alias(c) for c in cols]))).alias("_tail")))
@@ -93,24 +96,24 @@ def with_lags(df: DataFrame, keys: list[str], order: str, lags: dict[str, list[i
     ordered = by_key.orderBy("_blk")
     # Every block holds at least one row, so `depth` earlier blocks hold every
     # row a lag of at most `depth` can reach.
-    carried = F.flatten(F.collect_list("_tail").over(ordered.rowsBetween(-depth, -1)))
-    carried = F.array_sort(carried)
+    carried = F.array_sort(F.flatten(F.collect_list("_tail").over(ordered.rowsBetween(-depth, -1))))
+    carried = F.slice(carried, F.greatest(F.size(carried) - depth + 1, F.lit(1)), depth)
+    carried = F.transform(carried, lambda x: F.struct(*[x[c].alias(c) for c in cols]))
     small = tails.select(
         *keys, "_blk",
         F.coalesce(F.sum("_bn").over(ordered.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("_start"),
         *([F.sum("_bn").over(by_key).alias(total)] if total else []),
-        F.slice(carried, F.greatest(F.size(carried) - depth + 1, F.lit(1)), depth).alias("_carry"))
+        carried.alias("_carry"))
     d = d.join(small, [*keys, "_blk"])
+    history = F.when(F.col("_rn") > depth, F.col("_prev")).otherwise(
+        F.concat(F.coalesce(F.col("_carry"), F.array()), F.col("_prev")))
+    d = d.withColumn("_hist", history)
     for c in cols:
         for j in lags[c]:
-            back = F.greatest(F.lit(j) - F.col("_rn") + 1, F.lit(1))
-            from_carry = F.try_element_at(F.col("_carry"), -back)[c]
-            d = d.withColumn(f"{prefix}{c}_lag{j}",
-                             F.when(F.col("_rn") > j, F.col(f"_in_{c}_{j}")).otherwise(from_carry))
-            d = d.drop(f"_in_{c}_{j}")
+            d = d.withColumn(f"{prefix}{c}_lag{j}", F.try_element_at(F.col("_hist"), F.lit(-j))[c])
     if index:
         d = d.withColumn(index, F.col("_start") + F.col("_rn") - 1)
-    return d.drop("_blk", "_rn", "_bn", "_start", "_carry")
+    return d.drop("_blk", "_rn", "_bn", "_start", "_carry", "_tail_row", "_prev", "_hist")
 
 
 def _ignore_nulls(fn: str, column: str, keys: list[str], idx: str):

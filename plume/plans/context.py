@@ -34,7 +34,8 @@ class Stages:
 
     @cached_property
     def audit(self) -> DataFrame:
-        return tables.ingest_audit(self.runs, self.files, self.samples, run_bound=self.run_bound)
+        # One row per registered run, used by several stages: stored once.
+        return materialize(tables.ingest_audit(self.runs, self.files, self.samples, run_bound=self.run_bound))
 
     @cached_property
     def usable(self) -> DataFrame:

@@ -71,11 +71,13 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 
 
 def materialize(df, spark: SparkSession | None = None):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once and cut its lineage through a table in the shared folder.
 
-    The data is written below the shared checkpoint folder, so later stages
-    (and retries after a lost executor) read it back instead of recomputing
-    the whole upstream plan.
+    The rows are written as Parquet below ``spark.checkpoint.dir`` and read
+    back, so later stages (and retries after a lost executor) read the stored
+    table instead of recomputing the upstream plan.
     """
-    checkpoint_root(spark or df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = spark or df.sparkSession
+    path = work_path(spark, "stage", fresh=True)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
