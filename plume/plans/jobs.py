@@ -534,3 +534,8 @@ def run_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     st = Stages(spark, data_dir)
     return run_summaries.run_summary_stream(spark, data_dir, st.runs, st.files, _root(spark, "stream"),
                                             glob=f"{tables.SAMPLES_TABLE}.parquet")
+
+
+def modeling_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run table without identifiers and anomaly labels, test acceptance runs left out."""
+    return features.modeling_view(Stages(spark, data_dir).run_table, exclude_test_acceptance=True)
