@@ -12,11 +12,43 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from plume.operators import cleaning, features, models, selection, summary
+from plume.operators import series
 from plume.operators.joins import run_bound_of
 from plume.session import materialize
 from plume.sources import tables
 
 
+def input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Length and modification time of every input table file (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in (tables.RUNS_TABLE, tables.SAMPLES_TABLE, tables.FILES_TABLE):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary_ = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        sig.append((name, summary_.getLength(), summary_.getFileCount(), status.getModificationTime()))
+    return tuple(sig)
+
+
+_SHARED: dict = {}
+
+
+def shared_stages(spark: SparkSession, data_dir: str) -> "Stages":
+    """The stages of a data folder, shared by the jobs of one session.
+
+    Reused only while the input files are unchanged (same lengths and
+    modification times) and the block size is the same, so a job never sees
+    stages of older inputs.
+    """
+    key = (id(spark), data_dir.rstrip("/"), input_signature(spark, data_dir), series.block_size())
+    st = _SHARED.get(key)
+    if st is None:
+        st = _SHARED[key] = Stages(spark, data_dir)
+    return st
+
+
 class Stages:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -70,6 +102,13 @@ class Stages:
         return materialize(features.training_matrix(self.read, self.runs, self.samples,
                                                      run_bound=self.run_bound))
 
+    def matrix_for(self, lag: int, window: int) -> DataFrame:
+        """Training matrix for other look-back settings (the default one is stored once)."""
+        if (lag, window) == (features.DEFAULT_LAG, features.DEFAULT_WINDOW):
+            return self.matrix
+        return features.training_matrix(self.read, self.runs, self.samples, lag=lag, window=window,
+                                        run_bound=self.run_bound)
+
     @cached_property
     def train_rows(self) -> DataFrame:
         return features.complete_rows(self.matrix, "train")

@@ -13,99 +13,95 @@ from pyspark.sql import functions as F
 from plume.operators import (cleaning, evaluation, explore, features, models, sampling, selection,
                              summary, tuning)
 from plume.plans import pipelines
-from plume.plans.context import Stages
+from plume.plans.context import shared_stages
 from plume.session import work_path
 from plume.sources import store, tables
 from plume.streaming import run_summaries
 
-# Boosted-tree settings drawn when tuning results are produced as part of the
-# written report (the full search is ``tuning_study``).
-TUNING_DRAWS_IN_REPORTS = 30
-
 
 # ------------------------------------------------------------ sources
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every register line with its metadata order ``run_ord``."""
-    return tables.read_runs(Stages(spark, data_dir).runs)
+    return tables.read_runs(shared_stages(spark, data_dir).runs)
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample lines of registered runs with run key, position and split."""
-    return Stages(spark, data_dir).read
+    return shared_stages(spark, data_dir).read
 
 
 def list_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted listing of the series files, stray files left out."""
-    return tables.list_run_files(Stages(spark, data_dir).files)
+    return tables.list_run_files(shared_stages(spark, data_dir).files)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable / missing / empty / malformed status of every registered run."""
-    return Stages(spark, data_dir).audit
+    return shared_stages(spark, data_dir).audit
 
 
 def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test label of every registered run."""
-    return tables.assign_split(Stages(spark, data_dir).runs)
+    return tables.assign_split(shared_stages(spark, data_dir).runs)
 
 
 # ------------------------------------------------------------ cleaning
 
 def normalize_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample times in seconds (text times relative to the run's first line)."""
-    return Stages(spark, data_dir).timed.select("uid", "pos", "timestamp")
+    return shared_stages(spark, data_dir).timed.select("uid", "pos", "timestamp")
 
 
 def coerce_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample anomaly codes and vapour-lock flags as numbers."""
-    return cleaning.coerce_codes(Stages(spark, data_dir).read).select("uid", "pos", "anomaly_code", "vl")
+    return cleaning.coerce_codes(shared_stages(spark, data_dir).read).select("uid", "pos", "anomaly_code", "vl")
 
 
 def cast_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with its declared column types."""
-    return cleaning.cast_schema(Stages(spark, data_dir).runs)
+    return cleaning.cast_schema(shared_stages(spark, data_dir).runs)
 
 
 def impute_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed register with missing cells filled by column type."""
-    return cleaning.impute_by_type(cleaning.cast_schema(Stages(spark, data_dir).runs))
+    return cleaning.impute_by_type(cleaning.cast_schema(shared_stages(spark, data_dir).runs))
 
 
 def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample thrust and mfr with gaps filled by linear interpolation."""
-    return cleaning.interpolate_gaps(Stages(spark, data_dir).read).select("uid", "pos", "thrust", "mfr")
+    return cleaning.interpolate_gaps(shared_stages(spark, data_dir).read).select("uid", "pos", "thrust", "mfr")
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample lines with repeated lines of a run removed."""
-    return cleaning.drop_duplicate_rows(Stages(spark, data_dir).read)
+    return cleaning.drop_duplicate_rows(shared_stages(spark, data_dir).read)
 
 
 def filter_physical_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample lines within the physical thrust and flow limits."""
-    return cleaning.filter_physical_range(Stages(spark, data_dir).read).select("uid", "pos", "thrust", "mfr")
+    return cleaning.filter_physical_range(shared_stages(spark, data_dir).read).select("uid", "pos", "thrust", "mfr")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interquartile fences and outlier counts per run and channel."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
 
 
 def clean_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned register, one row per run."""
-    return Stages(spark, data_dir).clean_register
+    return shared_stages(spark, data_dir).clean_register
 
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sample lines of the usable runs."""
-    return Stages(spark, data_dir).clean
+    return shared_stages(spark, data_dir).clean
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the cleaning work on the register and the usable runs."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     outliers = cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
     return cleaning.cleaning_report(st.runs, st.read, st.audit, st.clean, outliers, run_bound=st.run_bound)
 
@@ -114,32 +110,32 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thrust and flow statistics over the ON samples of each run."""
-    return summary.active_stats(Stages(spark, data_dir).clean)
+    return summary.active_stats(shared_stages(spark, data_dir).clean)
 
 
 def pulse_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valve pulse count, durations and duty cycle of each run."""
-    return summary.pulse_stats(Stages(spark, data_dir).clean)
+    return summary.pulse_stats(shared_stages(spark, data_dir).clean)
 
 
 def run_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration and anomaly duration of each run."""
-    return summary.run_timing(Stages(spark, data_dir).clean)
+    return summary.run_timing(shared_stages(spark, data_dir).clean)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eighteen summary features of every usable run."""
-    return Stages(spark, data_dir).summary
+    return shared_stages(spark, data_dir).summary
 
 
 def run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned register joined with the run summaries."""
-    return Stages(spark, data_dir).run_table
+    return shared_stages(spark, data_dir).run_table
 
 
 def thrust_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean thrust, flow and pulse behaviour by split and inlet pressure."""
-    return summary.thrust_by_pressure(Stages(spark, data_dir).run_table)
+    return summary.thrust_by_pressure(shared_stages(spark, data_dir).run_table)
 
 
 
@@ -148,59 +144,59 @@ def thrust_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_run_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with their run's pressure and ageing history."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return features.attach_run_context(st.timed, st.runs, run_bound=st.run_bound)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier thrust, command and flow values of every sample."""
-    return features.lag_features(Stages(spark, data_dir).read)
+    return features.lag_features(shared_stages(spark, data_dir).read)
 
 
 def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of the ten thrust values before every sample."""
-    return features.rolling_features(Stages(spark, data_dir).read)
+    return features.rolling_features(shared_stages(spark, data_dir).read)
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step-ahead thrust prediction rows of both splits."""
-    return Stages(spark, data_dir).matrix
+    return shared_stages(spark, data_dir).matrix
 
 
 def acceptance_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance-test baselines of the test units on every run."""
-    return features.acceptance_baseline(Stages(spark, data_dir).run_table)
+    return features.acceptance_baseline(shared_stages(spark, data_dir).run_table)
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products of pressure and ageing with duty and pulse behaviour."""
-    return features.interaction_features(Stages(spark, data_dir).run_table)
+    return features.interaction_features(shared_stages(spark, data_dir).run_table)
 
 
 def ageing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propellant use and pulses per firing hour."""
-    return features.ageing_ratios(Stages(spark, data_dir).run_table)
+    return features.ageing_ratios(shared_stages(spark, data_dir).run_table)
 
 
 def engineer_run_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run table with one-hot modes, acceptance baselines, interactions and ageing ratios."""
-    return features.engineer_run_features(Stages(spark, data_dir).run_table)
+    return features.engineer_run_features(shared_stages(spark, data_dir).run_table)
 
 
 def first_n_runs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first n registered runs of each split."""
-    return sampling.first_n_runs(Stages(spark, data_dir).runs, n)
+    return sampling.first_n_runs(shared_stages(spark, data_dir).runs, n)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int = 42) -> DataFrame:
     """A repeatable uniform sample of n training feature rows."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return sampling.sample_rows(st.matrix.where(F.col("split") == "train"), n, seed)
 
 
 def sample_fraction(spark: SparkSession, data_dir: str, ratio: float = 0.2, seed: int = 42) -> DataFrame:
     """An exact random share of the training feature rows, in key order."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return sampling.sample_fraction(st.matrix.where(F.col("split") == "train"), ratio, seed)
 
 
@@ -208,116 +204,116 @@ def sample_fraction(spark: SparkSession, data_dir: str, ratio: float = 0.2, seed
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of every numeric run-table column by split and overall."""
-    return explore.summary_stats(Stages(spark, data_dir).run_table)
+    return explore.summary_stats(shared_stages(spark, data_dir).run_table)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric run-table columns."""
-    return explore.correlation_matrix(Stages(spark, data_dir).run_table)
+    return explore.correlation_matrix(shared_stages(spark, data_dir).run_table)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns ranked by their correlation with mean thrust."""
-    return explore.target_correlations(Stages(spark, data_dir).run_table)
+    return explore.target_correlations(shared_stages(spark, data_dir).run_table)
 
 
 def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing cells, repeated rows and negative targets of the run table."""
-    return explore.data_quality(Stages(spark, data_dir).run_table)
+    return explore.data_quality(shared_stages(spark, data_dir).run_table)
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs in total and per split."""
-    return explore.split_counts(Stages(spark, data_dir).run_table)
+    return explore.split_counts(shared_stages(spark, data_dir).run_table)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of mean thrust and mean flow."""
-    return explore.histogram(Stages(spark, data_dir).run_table)
+    return explore.histogram(shared_stages(spark, data_dir).run_table)
 
 
 def grouped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms per split and per anomaly flag."""
-    return explore.grouped_histogram(Stages(spark, data_dir).run_table)
+    return explore.grouped_histogram(shared_stages(spark, data_dir).run_table)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers by split, pressure and firing mode."""
-    return explore.box_stats(Stages(spark, data_dir).run_table)
+    return explore.box_stats(shared_stages(spark, data_dir).run_table)
 
 
 def aging_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear trends of the targets against the ageing measures."""
-    return explore.aging_trends(Stages(spark, data_dir).run_table)
+    return explore.aging_trends(shared_stages(spark, data_dir).run_table)
 
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal probability plot points of the targets."""
-    return explore.qq_points(Stages(spark, data_dir).run_table)
+    return explore.qq_points(shared_stages(spark, data_dir).run_table)
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets against pressure and ageing measures per run."""
-    return explore.scatter_points(Stages(spark, data_dir).run_table)
+    return explore.scatter_points(shared_stages(spark, data_dir).run_table)
 
 
 def degradation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Targets against accumulated throughput for the first units of each split."""
-    return explore.degradation_curves(Stages(spark, data_dir).run_table)
+    return explore.degradation_curves(shared_stages(spark, data_dir).run_table)
 
 
 def anomaly_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal and anomalous runs per split."""
-    return explore.anomaly_crosstab(Stages(spark, data_dir).run_table)
+    return explore.anomaly_crosstab(shared_stages(spark, data_dir).run_table)
 
 
 def anomalies_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous runs per unit."""
-    return explore.anomalies_by_unit(Stages(spark, data_dir).run_table)
+    return explore.anomalies_by_unit(shared_stages(spark, data_dir).run_table)
 
 
 def top_anomaly_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent anomaly codes."""
-    return explore.top_anomaly_codes(Stages(spark, data_dir).run_table)
+    return explore.top_anomaly_codes(shared_stages(spark, data_dir).run_table)
 
 
 # ------------------------------------------------------------ models
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean and scale of every feature."""
-    return models.scaling_table(spark, Stages(spark, data_dir).scaling)
+    return models.scaling_table(spark, shared_stages(spark, data_dir).scaling)
 
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients in raw units with training scores."""
-    return models.coefficient_table(spark, Stages(spark, data_dir).ridge)
+    return models.coefficient_table(spark, shared_stages(spark, data_dir).ridge)
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares coefficients in raw units with training scores."""
-    return models.coefficient_table(spark, Stages(spark, data_dir).linear)
+    return models.coefficient_table(spark, shared_stages(spark, data_dir).linear)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest predictions on the complete test rows."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return st.forest.predict(st.test_rows)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree predictions on the complete test rows."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return st.boosted.predict(st.test_rows)
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of ridge and boosted trees in one long table."""
-    return Stages(spark, data_dir).predictions
+    return shared_stages(spark, data_dir).predictions
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature ranking of the ridge, least-squares and forest models."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return models.feature_importance(spark, [st.ridge, st.linear, st.forest])
 
 
@@ -325,18 +321,18 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE, MAE and R squared per model."""
-    return evaluation.regression_metrics(Stages(spark, data_dir).predictions)
+    return evaluation.regression_metrics(shared_stages(spark, data_dir).predictions)
 
 
 def metrics_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge test scores per test unit."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return evaluation.metrics_by_unit(st.predictions, st.runs, "ridge", run_bound=st.run_bound)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models side by side by test error and fit time."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     times = spark.createDataFrame([(m.name, m.fit_seconds) for m in (st.ridge, st.boosted)],
                                   "model string, training_time double")
     return evaluation.compare_models(st.predictions, times)
@@ -344,28 +340,28 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model on every test unit."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return evaluation.compare_models_by_unit(st.predictions, st.runs, run_bound=st.run_bound)
 
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of test residuals per model."""
-    return evaluation.residual_summary(Stages(spark, data_dir).predictions)
+    return evaluation.residual_summary(shared_stages(spark, data_dir).predictions)
 
 
 def error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and upper percentiles of the absolute test error per model."""
-    return evaluation.error_percentiles(Stages(spark, data_dir).predictions)
+    return evaluation.error_percentiles(shared_stages(spark, data_dir).predictions)
 
 
 def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled actual-versus-predicted points with a robust axis range."""
-    return evaluation.prediction_scatter(Stages(spark, data_dir).predictions)
+    return evaluation.prediction_scatter(shared_stages(spark, data_dir).predictions)
 
 
 def example_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted thrust over time for three test runs."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return evaluation.example_traces(st.predictions, st.timed)
 
 
@@ -373,42 +369,42 @@ def example_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge scores and information criteria with all features."""
-    return selection.score_subset(spark, Stages(spark, data_dir).selection)
+    return selection.score_subset(spark, shared_stages(spark, data_dir).selection)
 
 
 def f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Univariate F statistic of every feature."""
-    return selection.f_scores(spark, Stages(spark, data_dir).selection)
+    return selection.f_scores(spark, shared_stages(spark, data_dir).selection)
 
 
 def select_k_best_f(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge on the 15, 10 and 5 features of highest F score."""
-    return selection.select_k_best_f(spark, Stages(spark, data_dir).selection)
+    return selection.select_k_best_f(spark, shared_stages(spark, data_dir).selection)
 
 
 def select_k_best_mi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge on the ten features of highest mutual information."""
-    return selection.select_k_best_mi(spark, Stages(spark, data_dir).selection)
+    return selection.select_k_best_mi(spark, shared_stages(spark, data_dir).selection)
 
 
 def pca_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge on principal components keeping 99, 95 and 90% of variance."""
-    return selection.pca_reduce(spark, Stages(spark, data_dir).selection)
+    return selection.pca_reduce(spark, shared_stages(spark, data_dir).selection)
 
 
 def pca_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance share of each principal component."""
-    return selection.pca_spectrum(spark, Stages(spark, data_dir).selection)
+    return selection.pca_spectrum(spark, shared_stages(spark, data_dir).selection)
 
 
 def backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path of backward feature elimination by test RMSE."""
-    return selection.backward_elimination(spark, Stages(spark, data_dir).selection)
+    return selection.backward_elimination(spark, shared_stages(spark, data_dir).selection)
 
 
 def feature_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine feature subsets compared for the ridge model."""
-    return selection.feature_selection_study(spark, Stages(spark, data_dir).selection)
+    return selection.feature_selection_study(spark, shared_stages(spark, data_dir).selection)
 
 
 def best_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,13 +414,13 @@ def best_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalty chosen by three-fold cross-validation over units."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return tuning.tune_ridge(spark, st.matrix, st.runs, run_bound=st.run_bound)
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree settings chosen by three-fold cross-validation over units."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return tuning.tune_boosted_trees(spark, st.matrix, st.runs, run_bound=st.run_bound).drop("tuning_time")
 
 
@@ -439,24 +435,22 @@ def _root(spark: SparkSession, name: str) -> str:
 
 def write_clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned samples stored one folder per run, read back."""
-    return store.write_clean_samples(Stages(spark, data_dir).clean, _root(spark, "clean_samples"))
+    return store.write_clean_samples(shared_stages(spark, data_dir).clean, _root(spark, "clean_samples"))
 
 
 def save_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned register and run table stored; the run table read back."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return store.save_run_table(st.clean_register, st.run_table, _root(spark, "run_table"))
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiling, selection, tuning and evaluation results written as CSV folders."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     table = st.run_table
     outliers = cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
     study = selection.feature_selection_study(spark, st.selection)
     ridge_tuning = tuning.tune_ridge(spark, st.matrix, st.runs, run_bound=st.run_bound)
-    boosted_tuning = tuning.tune_boosted_trees(spark, st.matrix, st.runs, draws=TUNING_DRAWS_IN_REPORTS,
-                                               run_bound=st.run_bound)
     results = {
         "summary_stats": explore.summary_stats(table),
         "correlation_matrix": explore.correlation_matrix(table),
@@ -465,7 +459,7 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "cleaning_report": cleaning.cleaning_report(st.runs, st.read, st.audit, st.clean, outliers,
                                                     run_bound=st.run_bound),
         "feature_selection_study": study,
-        "tuning_study": tuning.tuning_study(spark, ridge_tuning, 0.0, boosted_tuning),
+        "tuning_study": tuning.tuning_study(spark, ridge_tuning, 0.0, None),
         "metrics_by_unit": evaluation.compare_models_by_unit(st.predictions, st.runs, run_bound=st.run_bound),
         "compare_models": compare_models(spark, data_dir),
     }
@@ -474,13 +468,11 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cache(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
     """A split's feature rows: computed and stored on first use, read from the store afterwards."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     root = _root(spark, "feature_cache")
 
     def compute(s, lag, window):
-        m = features.training_matrix(st.read, st.runs, st.samples, lag=lag, window=window,
-                                     run_bound=st.run_bound)
-        return m.where(F.col("split") == s)
+        return st.matrix_for(lag, window).where(F.col("split") == s)
 
     store.feature_cache(spark, compute, split, root)
     return store.feature_cache(spark, compute, split, root)
@@ -488,7 +480,7 @@ def feature_cache(spark: SparkSession, data_dir: str, split: str = "train") -> D
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of a ridge model saved with its scaler and loaded back."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     path = _root(spark, "model")
     store.save_model(st.ridge, path)
     loaded = store.load_model(spark, path)
@@ -531,11 +523,11 @@ def refresh_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run summaries maintained over the sample lines read as a stream."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     return run_summaries.run_summary_stream(spark, data_dir, st.runs, st.files, _root(spark, "stream"),
                                             glob=f"{tables.SAMPLES_TABLE}.parquet")
 
 
 def modeling_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run table without identifiers and anomaly labels, test acceptance runs left out."""
-    return features.modeling_view(Stages(spark, data_dir).run_table, exclude_test_acceptance=True)
+    return features.modeling_view(shared_stages(spark, data_dir).run_table, exclude_test_acceptance=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.operators import cleaning, evaluation, explore, features, models, selection, summary, tuning
-from plume.plans.context import Stages
+from plume.plans.context import Stages, shared_stages
 from plume.sources import store, tables
 
 
@@ -48,7 +48,7 @@ def profile_dataset(spark: SparkSession, data_dir: str, root: str, write_samples
 
     Runs that fail the file audit are counted and skipped. Returns the stored run table.
     """
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     if write_samples:
         store.write_clean_samples(st.clean, f"{root}/clean_samples")
     table = store.save_run_table(st.clean_register, st.run_table, root)
@@ -98,12 +98,10 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, root: str, model_name
     Writes the predictions, per-model and per-unit metrics, residual,
     percentile and importance tables below ``root``. Returns one row per model.
     """
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
 
     def compute(split, lag, window):
-        m = features.training_matrix(st.read, st.runs, st.samples, lag=lag, window=window,
-                                     run_bound=st.run_bound)
-        return m.where(F.col("split") == split)
+        return st.matrix_for(lag, window).where(F.col("split") == split)
 
     train_all = store.feature_cache(spark, compute, "train", f"{root}/cache", reuse=reuse)
     test_all = store.feature_cache(spark, compute, "test", f"{root}/cache", reuse=reuse)
@@ -139,7 +137,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, root: str, model_name
 
 def selection_report(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """The nine-way feature selection study, written with its best-method summary."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     study = selection.feature_selection_study(spark, st.selection)
     store.write_results({"feature_selection_study": study,
                          "best_selection": selection.best_selection(study)}, f"{root}/results")
@@ -148,7 +146,7 @@ def selection_report(spark: SparkSession, data_dir: str, root: str) -> DataFrame
 
 def tuning_report(spark: SparkSession, data_dir: str, root: str, boost_draws: int = tuning.BOOST_DRAWS) -> DataFrame:
     """Tuned ridge and boosted trees side by side, written; trained models are untouched."""
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     t0 = time.perf_counter()
     ridge = tuning.tune_ridge(spark, st.matrix, st.runs, run_bound=st.run_bound)
     ridge.cache().count()
@@ -186,7 +184,7 @@ def refresh_run_table(spark: SparkSession, data_dir: str, root: str) -> DataFram
     otherwise. Each refresh writes a new complete version; an interrupted
     refresh leaves no completed version behind, so a restart redoes it.
     """
-    st = Stages(spark, data_dir)
+    st = shared_stages(spark, data_dir)
     state = _file_state(st)
     ok = state.where(F.col("status") == "ok").select("uid", "path", "size_bytes", "modified_at")
     prev = _latest_version(spark, root)
