@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plume.functions import code_value, seconds_between, split_of, text_flag, time_text_micros
 from plume.operators.joins import attach, attach_single_row, join_single_rows
+from plume.operators.quantiles import exact_quantiles
 from plume.operators.series import carry_neighbours
 from plume.session import materialize
 from plume.sources.tables import REGISTER_COLUMNS, SAMPLE_COLUMNS, usable_runs
@@ -90,9 +91,7 @@ def iqr_outliers(clean: DataFrame, channels=("thrust", "mfr"), factor: float = I
     long = clean.select("uid", F.explode(F.array(*[
         F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("value")) for c in channels
     ])).alias("_c")).select("uid", "_c.channel", "_c.value")
-    fences = (long.groupBy("uid", "channel")
-              .agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-              .select("uid", "channel", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    fences = (exact_quantiles(long, ["uid", "channel"], "value", [0.25, 0.75], ["q1", "q3"])
               .withColumn("lower", F.col("q1") - factor * (F.col("q3") - F.col("q1")))
               .withColumn("upper", F.col("q3") + factor * (F.col("q3") - F.col("q1"))))
     d = attach(long, fences, ["uid", "channel"], run_bound=None if run_bound is None else 2 * run_bound)
@@ -114,8 +113,13 @@ def fill_run_medians(samples: DataFrame, run_bound: int | None = None) -> DataFr
         F.count_if(F.col("timestamp").isNull()).alias("_ts_null"),
         F.count_if(F.col("ton").isNull()).alias("_ton_null"))
     needy = gaps.where((F.col("_ts_null") > 0) | (F.col("_ton_null") > 0)).select("uid")
-    medians = (samples.join(needy, "uid", "left_semi").groupBy("uid")
-               .agg(F.median("timestamp").alias("_ts_med"), F.median("ton").alias("_ton_med")))
+    long = samples.join(needy, "uid", "left_semi").select("uid", F.explode(F.array(
+        F.struct(F.lit("ts").alias("c"), F.col("timestamp").cast("double").alias("v")),
+        F.struct(F.lit("ton").alias("c"), F.col("ton").cast("double").alias("v")))).alias("_c")
+    ).select("uid", "_c.c", "_c.v")
+    q = exact_quantiles(long, ["uid", "c"], "v", [0.5], ["m"])
+    medians = q.groupBy("uid").agg(F.max(F.when(F.col("c") == "ts", F.col("m"))).alias("_ts_med"),
+                                   F.max(F.when(F.col("c") == "ton", F.col("m"))).alias("_ton_med"))
     d = attach(samples, medians, "uid", "left", run_bound=run_bound)
     ts = F.coalesce(F.col("timestamp"), F.col("_ts_med"), F.lit(0.0))
     ton = F.coalesce(F.col("ton"), F.floor(F.col("_ton_med")).cast("long"), F.lit(0).cast("long"))
@@ -163,7 +167,12 @@ def cast_schema(runs: DataFrame) -> DataFrame:
 def impute_by_type(typed: DataFrame) -> DataFrame:
     """Fill nulls by type: medians for numbers (test_id rounded down, 0.0 when a
     column has no value), false for flags, 'unknown' for text, 0 for the code."""
-    med = typed.agg(*[F.median(c).alias(f"_m_{c}") for c in [*MEDIAN_COLUMNS, "test_id"]])
+    cols = [*MEDIAN_COLUMNS, "test_id"]
+    long = typed.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])).alias("_c")
+    ).select("_c.c", "_c.v")
+    q = exact_quantiles(long, ["c"], "v", [0.5], ["m"])
+    med = q.agg(*[F.max(F.when(F.col("c") == c, F.col("m"))).alias(f"_m_{c}") for c in cols])
     d = attach_single_row(typed, med)
     exprs = []
     for c in REGISTER_COLUMNS:

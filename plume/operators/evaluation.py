@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plume.functions import sn_label
 from plume.operators.explore import ranked_within
 from plume.operators.joins import attach
+from plume.operators.quantiles import exact_quantiles
 from plume.operators.sampling import uniform_hash
 from plume.sources.tables import distinct_runs
 
@@ -23,8 +24,6 @@ AXIS_QUANTILES = (0.001, 0.999)
 AXIS_MARGIN = 0.05
 TRACE_RUNS = 3
 SEED = 42
-# Relative rank accuracy of the streaming percentile summary (1 / accuracy of n).
-PERCENTILE_ACCURACY = 10_000
 
 
 def scored(preds: DataFrame) -> DataFrame:
@@ -92,19 +91,14 @@ def residual_summary(preds: DataFrame) -> DataFrame:
     return g.select("model", "mean", "std", F.when(F.col("_m2") > 0, F.col("_g1")).alias("skewness"), "points")
 
 
-def error_percentiles(preds: DataFrame, percents=ERROR_PERCENTILES,
-                      accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Percentiles of |label - prediction| over all rows of each model.
-
-    A streaming quantile summary per model: its rank error is at most
-    n / ``accuracy``, whatever the number of rows.
-    """
-    err = F.abs(F.col("label") - F.col("prediction"))
-    probs = F.array(*[F.lit(p / 100.0) for p in percents])
-    g = scored(preds).groupBy("model").agg(F.percentile_approx(err, probs, accuracy).alias("_v"))
-    return g.select("model", F.explode(F.arrays_zip(
-        F.array(*[F.lit(p).cast("long") for p in percents]).alias("p"), F.col("_v").alias("value"))).alias("z")
-    ).select("model", F.col("z.p").alias("p"), F.col("z.value").alias("value"))
+def error_percentiles(preds: DataFrame, percents=ERROR_PERCENTILES) -> DataFrame:
+    """Exact (linearly interpolated) percentiles of |label - prediction| over all rows of each model."""
+    err = scored(preds).select("model", F.abs(F.col("label") - F.col("prediction")).alias("e"))
+    names = [f"_p{p}" for p in percents]
+    q = exact_quantiles(err, ["model"], "e", [p / 100.0 for p in percents], names)
+    return q.select("model", F.explode(F.array(*[
+        F.struct(F.lit(p).cast("long").alias("p"), F.col(n).alias("value")) for p, n in zip(percents, names)
+    ])).alias("z")).select("model", "z.p", "z.value")
 
 
 def _sample_per_model(d: DataFrame, n: int, seed: int) -> DataFrame:
@@ -122,10 +116,10 @@ def prediction_scatter(preds: DataFrame, n: int = SCATTER_POINTS, seed: int = SE
     d = scored(preds)
     pooled = d.select("model", F.explode(F.array("label", "prediction")).alias("v"))
     lo_q, hi_q = AXIS_QUANTILES
-    axis = pooled.groupBy("model").agg(F.percentile("v", F.array(F.lit(lo_q), F.lit(hi_q))).alias("_q"))
-    margin = AXIS_MARGIN * (F.col("_q")[1] - F.col("_q")[0])
-    axis = axis.select("model", F.greatest(F.lit(0.0), F.col("_q")[0] - margin).alias("axis_min"),
-                       (F.col("_q")[1] + margin).alias("axis_max"))
+    axis = exact_quantiles(pooled, ["model"], "v", [lo_q, hi_q], ["_lo", "_hi"])
+    margin = AXIS_MARGIN * (F.col("_hi") - F.col("_lo"))
+    axis = axis.select("model", F.greatest(F.lit(0.0), F.col("_lo") - margin).alias("axis_min"),
+                       (F.col("_hi") + margin).alias("axis_max"))
     pts = _sample_per_model(d, n, seed)
     return pts.join(F.broadcast(axis), "model").select(
         "model", "uid", "pos", "label", "prediction",

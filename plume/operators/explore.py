@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plume.functions import adjusted_skewness, normal_quantile
+from plume.operators.quantiles import exact_quantiles
 from plume.operators.summary import SUMMARY_COLUMNS
 from plume.sources.tables import ordinal
 
@@ -45,12 +46,17 @@ def ranked_within(df: DataFrame, groups: list[str], order: list[str], name: str)
 
 def _dist_aggs(value: str = "value"):
     v = F.col(value)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), F.max(v).alias("max"), q.alias("_q"),
+            F.min(v).alias("min"), F.max(v).alias("max"),
             F.var_pop(v).alias("_m2"), F.skewness(v).alias("_g1")]
 
 
+def _with_quartiles(stats: DataFrame, long: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
+    """Add exact q1, median and q3 per group (null for a group without values)."""
+    q = exact_quantiles(long, groups, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return stats.join(q, groups, "left")
+
+
 def _skew_col():
     m2 = F.col("_m2")
     g1 = F.when(m2 > 0, F.col("_g1")).otherwise(F.lit(0.0))
@@ -63,11 +69,10 @@ def summary_stats(table: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> Dat
     long = unpivot(table.withColumn("_splits", F.array("split", F.lit("all"))),
                    columns, keep=["_splits"], drop_nulls=False)
     long = long.select(F.explode("_splits").alias("split"), "feature", "value")
-    out = long.groupBy("split", "feature").agg(*_dist_aggs())
+    out = _with_quartiles(long.groupBy("split", "feature").agg(*_dist_aggs()), long, ["split", "feature"])
     return out.select(
-        "split", "feature", "mean", F.col("_q")[1].alias("median"), "std", "min", "max",
-        F.col("_q")[0].alias("q1"), F.col("_q")[2].alias("q3"),
-        (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"), _skew_col().alias("skewness"),
+        "split", "feature", "mean", "median", "std", "min", "max", "q1", "q3",
+        (F.col("q3") - F.col("q1")).alias("iqr"), _skew_col().alias("skewness"),
         F.col("count").cast("long").alias("count"))
 
 
@@ -178,8 +183,8 @@ def histogram(table: DataFrame, bins: int = HIST_BINS, targets=tuple(TARGETS)) -
     """50 equal-width bins of each target with its mean, median, std and adjusted skewness."""
     long = unpivot(table, list(targets), name="target")
     hist = _bins(long, ["target"], bins)
-    stats = long.groupBy("target").agg(*_dist_aggs()).select(
-        "target", "mean", F.col("_q")[1].alias("median"), "std", _skew_col().alias("skewness"))
+    stats = _with_quartiles(long.groupBy("target").agg(*_dist_aggs()), long, ["target"]).select(
+        "target", "mean", "median", "std", _skew_col().alias("skewness"))
     return hist.join(F.broadcast(stats), "target").select(
         "target", "bin", "lower", "upper", "count", "mean", "median", "std", "skewness")
 
@@ -216,11 +221,8 @@ def box_stats(table: DataFrame, factor: float = WHISKER) -> DataFrame:
         "variable", F.lit("test_mode").alias("group_by"), F.col("test_mode").alias("group"), "value"))
     long = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("group").isNotNull())
     keys = ["variable", "group_by", "group"]
-    q = long.groupBy(*keys).agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(*keys, "count", "mean", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    q = long.groupBy(*keys).agg(F.count("value").alias("count"), F.avg("value").alias("mean"))
+    q = _with_quartiles(q, long, keys).select(*keys, "count", "mean", "q1", "median", "q3")
     lo = F.col("q1") - factor * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + factor * (F.col("q3") - F.col("q1"))
     q = q.withColumn("_lo", lo).withColumn("_hi", hi)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plume.functions import SAMPLE_RATE_HZ
+from plume.operators.quantiles import exact_quantiles
 from plume.operators.series import UNBOUNDED, block_size
 
 CHANNELS = ("thrust", "mfr")
@@ -29,11 +30,24 @@ def _active_aggs():
     for c in CHANNELS:
         v = F.when(on, F.col(c))
         out += [F.avg(v).alias(f"{c}_mean"), F.stddev_samp(v).alias(f"{c}_std"),
-                F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max"),
-                F.median(v).alias(f"{c}_median")]
+                F.min(v).alias(f"{c}_min"), F.max(v).alias(f"{c}_max")]
     return out
 
 
+def active_medians(clean: DataFrame) -> DataFrame:
+    """Exact median of thrust and mfr over each run's ON rows (see :mod:`quantiles`)."""
+    long = clean.where(F.col("ton") == 1).select("uid", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("channel"), F.col(c).cast("double").alias("v")) for c in CHANNELS
+    ])).alias("_c")).select("uid", "_c.channel", "_c.v")
+    q = exact_quantiles(long, ["uid", "channel"], "v", [0.5], ["median"])
+    return q.groupBy("uid").agg(*[
+        F.max(F.when(F.col("channel") == c, F.col("median"))).alias(f"{c}_median") for c in CHANNELS])
+
+
+def _with_medians(stats: DataFrame, clean: DataFrame) -> DataFrame:
+    return stats.join(active_medians(clean), "uid", "left")
+
+
 def _timing_aggs(hz: float):
     return [(F.max("timestamp") - F.min("timestamp")).alias("duration"),
             (F.count_if(F.col("anomaly_code") > 0) / F.lit(hz)).alias("anomaly_duration")]
@@ -90,7 +104,7 @@ def pulse_rows(clean: DataFrame, block: int | None = None) -> DataFrame:
 
 def active_stats(clean: DataFrame) -> DataFrame:
     """Thrust and mfr mean, sample std, min, max and exact median over ON rows, per run."""
-    return clean.groupBy("uid").agg(*_active_aggs()).select("uid", *ACTIVE_COLUMNS)
+    return _with_medians(clean.groupBy("uid").agg(*_active_aggs()), clean).select("uid", *ACTIVE_COLUMNS)
 
 
 def pulse_stats(clean: DataFrame, hz: float = SAMPLE_RATE_HZ) -> DataFrame:
@@ -110,9 +124,9 @@ def run_summary(clean: DataFrame, usable: DataFrame | None = None,
     ``usable`` (uids) adds a row for a usable run without any clean row, with
     null statistics, zero pulses and zero on / anomaly time.
     """
-    out = (pulse_rows(clean).groupBy("uid")
-           .agg(*_active_aggs(), *_pulse_aggs(hz), *_timing_aggs(hz))
-           .select("uid", *SUMMARY_COLUMNS))
+    out = _with_medians(pulse_rows(clean).groupBy("uid")
+                        .agg(*_active_aggs(), *_pulse_aggs(hz), *_timing_aggs(hz)), clean)
+    out = out.select("uid", *SUMMARY_COLUMNS)
     if usable is not None:
         out = usable.select("uid").join(out, "uid", "left").select(
             "uid", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in ("on_time_test", "anomaly_duration")

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from plume.operators import cleaning, features, models, selection, summary
-from plume.operators import series
+from plume.operators import quantiles, series
 from plume.operators.joins import run_bound_of
 from plume.session import materialize
 from plume.sources import tables
@@ -42,7 +42,8 @@ def shared_stages(spark: SparkSession, data_dir: str) -> "Stages":
     modification times) and the block size is the same, so a job never sees
     stages of older inputs.
     """
-    key = (id(spark), data_dir.rstrip("/"), input_signature(spark, data_dir), series.block_size())
+    key = (id(spark), data_dir.rstrip("/"), input_signature(spark, data_dir), series.block_size(),
+           quantiles.SMALL_GROUP, quantiles.ACCURACY)
     st = _SHARED.get(key)
     if st is None:
         st = _SHARED[key] = Stages(spark, data_dir)

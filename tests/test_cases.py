@@ -214,3 +214,36 @@ def test_histogram_of_a_constant(spark):
     assert min(r.lower for r in h) == 2.5 and max(r.upper for r in h) == pytest.approx(3.5)
     assert h[0].skewness == 0.0 or all(r.skewness == 0.0 for r in h)
     assert not math.isnan(h[0].mean)
+
+
+@pytest.mark.parametrize("small,acc", [(1_000_000, 1_000_000), (5, 50), (50, 20)])
+def test_exact_quantiles_against_numpy(spark, monkeypatch, small, acc):
+    import numpy as np
+    from plume.operators import quantiles
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", small)
+    monkeypatch.setattr(quantiles, "ACCURACY", acc)
+    rng = np.random.default_rng(7)
+    # A hot group with many tied values, a small group, a single value and nulls.
+    hot = np.concatenate([rng.normal(size=3000), np.zeros(2000), np.full(500, 1.5)])
+    rows = [("hot", float(v)) for v in hot] + [("few", float(v)) for v in (3.0, 1.0, 2.0)]
+    rows += [("one", 4.0), ("one", None), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
+    names = [f"q{i}" for i in range(len(probs))]
+    got = {r.g: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, names).collect()}
+    assert set(got) == {"hot", "few", "one"}
+    for g, values in (("hot", hot), ("few", np.array([3.0, 1.0, 2.0])), ("one", np.array([4.0]))):
+        want = np.percentile(values, [p * 100 for p in probs])
+        assert [got[g][n] for n in names] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_error_percentiles_over_all_rows(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    lab = rng.normal(size=2000)
+    pred = lab + rng.normal(scale=0.1, size=2000)
+    preds = spark.createDataFrame([("m", 1, i, float(a), float(b)) for i, (a, b) in enumerate(zip(lab, pred))],
+                                  "model string, uid bigint, pos bigint, label double, prediction double")
+    got = {r.p: r.value for r in evaluation.error_percentiles(preds).collect()}
+    want = np.percentile(np.abs(lab - pred), [50, 90, 95, 99])
+    assert [got[p] for p in (50, 90, 95, 99)] == pytest.approx(list(want), rel=1e-12)
