@@ -50,6 +50,6 @@ def assert_matches_sql(df, data_dir: str, name: str):
     cols = [d[0] for d in rel.description]
     rows = rel.fetchall()
     missing = [c for c in df.columns if c not in cols]
-    assert not missing, f"{name}: columns {missing} not in the reference"
+    assert not missing, f"{name}: columns {missing} not in the SQL result"
     idx = [cols.index(c) for c in df.columns]
     assert_same_rows(df.collect(), df.columns, [tuple(r[i] for i in idx) for r in rows], name)

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the reference rows."""
+"""Every job that has a reference SQL statement returns exactly the rows of that statement."""
 
 import pytest
 
