@@ -44,15 +44,16 @@ def pair_blocks(rows: DataFrame, group: list[str], weight, limit: float, id_colu
 
     Adds the long column ``block``. A group above ``limit`` is cut into parts by
     a hash of the id, and each pair of parts makes a block of its own; a row is then
-    repeated once per other part.
+    repeated once per other part. Rows of one ``part`` meet in several blocks, but in only
+    one where their ``own_block`` is true.
     """
     sizes = (rows.groupBy(*group).agg(F.sum(weight).alias("_weight"))
              .select(*group, F.ceil(2 * F.col("_weight") / limit).cast("int").alias("_parts"))
              .withColumn("_parts", F.when(F.col("_parts") > 2, F.col("_parts")).otherwise(1)))
-    part = F.pmod(F.xxhash64(id_column), F.col("_parts")).cast("int")
     others = F.when(F.col("_parts") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("_parts") - 1), lambda x: x != F.col("_part")))
-    return (rows.join(sizes, group).withColumn("_part", part)
+        F.filter(F.sequence(F.lit(0), F.col("_parts") - 1), lambda x: x != F.col("part")))
+    return (rows.join(sizes, group).withColumn("part", F.pmod(F.xxhash64(id_column), F.col("_parts")).cast("int"))
             .withColumn("_other", F.explode(others))
-            .withColumn("block", F.xxhash64(*group, F.least("_part", "_other"), F.greatest("_part", "_other")))
-            .drop("_parts", "_part", "_other"))
+            .withColumn("block", F.xxhash64(*group, F.least("part", "_other"), F.greatest("part", "_other")))
+            .withColumn("own_block", F.col("_other") == (F.col("part") + 1) % F.col("_parts"))
+            .drop("_parts", "_other"))
