@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.llm import near_duplicates as near
-from plume.llm import packing, repeats, secrets
+from plume.llm import exact_search, near_vectors, packing, pieces, quality, repeats, secrets, toxicity
 from plume.llm.tokens import default_tokenizer
 from plume.session import work_path
 from plume.sources.tables import load_table
@@ -40,3 +40,35 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return (found.select(F.col("path").alias("doc_id"), *map(count, ["assign", "access", "hex"]),
                          secrets.describe().alias("spans"))
             .select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest by inner product to every fiftieth vector."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return exact_search.top_matches(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with one label and a cosine of 0.98 or more, and the one kept of each."""
+    return near_vectors.near_vectors(load_table(spark, data_dir, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword ids of each document, and the text that they decode to."""
+    coded = pieces.encode_pieces(load_table(spark, data_dir, "documents"), pieces.default_model())
+    return pieces.with_decoded(coded, pieces.default_model())
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and offending spans of each document; a fifth of the documents is held out from learning."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = load_table(spark, data_dir, "labels").where(~held_out)
+    chain = toxicity.fit_chain(*toxicity.training_texts(docs, labels))
+    return toxicity.score_toxicity(docs, chain).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good text, and whether it is kept."""
+    return quality.score_quality(load_table(spark, data_dir, "documents"))

@@ -17,6 +17,7 @@ SLICE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _random = np.random.Generator(np.random.PCG64(20240607))
 _BYTE = _random.integers(0, 2**64, 256, np.uint64)
 _FOLDED = _BYTE.copy()
@@ -66,10 +67,11 @@ class Words:
 
     ``offsets[i]:offsets[i + 1]`` are the words of text i; ``start`` and ``end``
     are positions in ``data``. A null text has no words. With ``fold`` the
-    letters A-Z count as a-z in fingerprints.
+    letters A-Z count as a-z in fingerprints; with ``plain`` the other ASCII signs
+    part words too, but for digits.
     """
 
-    def __init__(self, texts: pa.Array, fold: bool = False):
+    def __init__(self, texts: pa.Array, fold: bool = False, plain: bool = False):
         texts = texts.cast(pa.large_string()).fill_null("")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
@@ -77,8 +79,12 @@ class Words:
         bounds = bounds - bounds[0]
         self.bounds = bounds
         n = len(self.data)
+        self._find(bounds, n, plain)
+        self._table = _FOLDED if fold else _BYTE
+
+    def _find(self, bounds: np.ndarray, n: int, plain: bool) -> None:
         inside = np.zeros(n + 1, bool)
-        np.logical_not(_SPACE[self.data], out=inside[:n])
+        np.logical_not((_SIGN if plain else _SPACE)[self.data], out=inside[:n])
         first = inside[:n].copy()
         first[1:] &= ~inside[:n - 1]
         cuts = bounds[:-1][bounds[:-1] < n]
@@ -89,14 +95,18 @@ class Words:
         last[ends] = inside[ends]
         self.end = np.flatnonzero(last) + 1
         self.offsets = np.searchsorted(self.start, bounds)
-        self._table = _FOLDED if fold else _BYTE
 
     def fingerprints(self) -> np.ndarray:
+        return self.beginnings(None)[0]
+
+    def beginnings(self, *sizes: int | None) -> list[np.ndarray]:
+        """Fingerprints of the first ``size`` bytes of each word, for each size; None is the whole word."""
         n = len(self.data)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(self._table[self.data] * _powers(_BASE, n), out=total[1:])
-        back = _powers(pow(_BASE, -1, 2**64), n)
-        return mix((total[self.end] - total[self.start]) * back[self.start])
+        back = _powers(pow(_BASE, -1, 2**64), n)[self.start]
+        ends = [self.end if size is None else np.minimum(self.start + size, self.end) for size in sizes]
+        return [mix((total[end] - total[self.start]) * back) for end in ends]
 
     def joined(self, kept: np.ndarray | None = None) -> tuple[memoryview, np.ndarray]:
         """The kept words of each text joined by single spaces: all bytes, and each text's bounds."""
