@@ -87,15 +87,15 @@ class LabelModel:
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, good: float = 0.9, rounds: int = 100) -> LabelModel:
     """Estimate labeller accuracies and the share of good texts from vote patterns and their counts.
 
-    Begins with labellers that are right nine times in ten and counts ten such votes of each as seen.
+    Begins with labellers that are right 19 times in 20 and counts ten such votes of each as seen.
     """
-    model = LabelModel(good, np.full(patterns.shape[1], 0.9))
+    model = LabelModel(good, np.full(patterns.shape[1], 0.95))
     for _ in range(rounds):
         belief = model.posterior(patterns)
         right = ((patterns == GOOD) * belief[:, None] + (patterns == JUNK) * (1 - belief)[:, None]) * counts[:, None]
         cast = (patterns != ABSTAIN) * counts[:, None]
         model = LabelModel(float((belief @ counts + 9) / (counts.sum() + 10)), np.clip(
-            (right.sum(axis=0) + 9) / (cast.sum(axis=0) + 10), 0.5, 0.999))
+            (right.sum(axis=0) + 9.5) / (cast.sum(axis=0) + 10), 0.5, 0.999))
     return model
 
 
