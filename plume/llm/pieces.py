@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,8 @@ class PieceModel:
         self.unknown = model.unk_id()
         self.longest = max(map(len, self.pieces))
         self.penalty = min(scores) - 10
+        # log probability of each piece; minus infinity for what only begins one
+        self.table = {p[:n]: -math.inf for p in self.pieces for n in range(1, len(p))} | {p: s for p, (s, _) in self.pieces.items()}
         self.splits_at_spaces = not any(SPACE in p.lstrip(SPACE) or min(p) < " " for p in self.pieces)
         self.bytes = [b""] * len(ids)
         for piece, (_, i) in self.pieces.items():
@@ -75,45 +78,54 @@ class PieceModel:
         raw = SPACE.encode() if char == _OWN_SPACE else char.encode()
         return [self.byte_ids.get(b, self.unknown) for b in raw]
 
-    def stream(self, chars: Iterable[str]) -> Iterator[int]:
-        """Ids of the best segmentation of a stream of characters, each as soon as it is certain."""
-        text = ""  # the window
-        score, back = [0.0], [(-1, [])]  # by position in it: of the best path to it, and that path's last step
-        for char in chars:
-            text += char
-            end = len(text)
-            best, step = -math.inf, None
-            for begin in range(max(0, end - self.longest), end):
-                found = self.pieces.get(text[begin:end])
-                if found and score[begin] + found[0] > best:
-                    best, step = score[begin] + found[0], (begin, [found[1]])
-            if char not in self.pieces and score[end - 1] + self.penalty > best:
-                best, step = score[end - 1] + self.penalty, (end - 1, self._single(char))
-            score.append(best)
-            back.append(step)
-            if end >= 4 * self.longest:
-                open_ = set(range(end - self.longest + 1, end + 1))
+    def stream(self, parts: Iterable[str]) -> Iterator[int]:
+        """Ids of the best segmentation of a text that comes in parts, each as soon as it is certain."""
+        longest, find = self.longest, self.table.get
+        text, done = "", 0  # the window, and how many of its positions have been stepped on from
+        score, back = [0.0], [0]  # by position: of the best path to it, and where its last piece begins
+        for part in chain(parts, [None]):
+            if part is not None:
+                text += part
+                score += [-math.inf] * len(part)
+                back += [0] * len(part)
+            size = len(text)
+            stop = size if part is None else max(done, size - longest + 1)
+            for begin in range(done, stop):
+                here = score[begin]
+                for end in range(begin + 1, min(begin + longest, size) + 1):
+                    found = find(text[begin:end])
+                    if found is None:
+                        break
+                    if here + found > score[end]:
+                        score[end], back[end] = here + found, begin
+                if here + self.penalty > score[begin + 1] and text[begin] not in self.pieces:
+                    score[begin + 1], back[begin + 1] = here + self.penalty, begin
+            done = stop
+            if done >= 4 * longest:
+                open_ = {i for i in range(done, size + 1) if score[i] > -math.inf}
                 while len(open_) > 1:  # step back from the last one until all paths have met
                     last = max(open_)
                     open_.remove(last)
-                    open_.add(back[last][0])
+                    open_.add(back[last])
                 met = open_.pop()
-                if met > 0:
-                    yield from self._path(back, met)
-                    text, score, back = text[met:], score[met:], [(-1, [])] + [(b - met, i) for b, i in back[met + 1:]]
-        yield from self._path(back, len(text))
-
-    @staticmethod
-    def _path(back: list, end: int) -> list[int]:
-        steps = []
+                if met:
+                    yield from self._path(text, back, met)
+                    text, score, done = text[met:], score[met:], done - met
+                    back = [max(b - met, 0) for b in back[met:]]
+        yield from self._path(text, back, len(text))
+
+    def _path(self, text: str, back: list[int], end: int) -> list[int]:
+        ids: list[int] = []
         while end > 0:
-            end, ids = back[end]
-            steps.append(ids)
-        return [i for ids in reversed(steps) for i in ids]
+            begin = back[end]
+            found = self.pieces.get(text[begin:end])
+            ids += [found[1]] if found else reversed(self._single(text[begin]))
+            end = begin
+        return ids[::-1]
 
     def code(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the units, and how many each has."""
-        coded = [list(self.stream(u.replace(SPACE, _OWN_SPACE).replace(" ", SPACE))) for u in units]
+        coded = [list(self.stream([u.replace(SPACE, _OWN_SPACE).replace(" ", SPACE)])) for u in units]
         return np.array([i for ids in coded for i in ids], np.uint32), np.array([len(ids) for ids in coded], np.int64)
 
     def decode(self, ids: Iterable[int]) -> str:
