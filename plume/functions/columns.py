@@ -36,10 +36,19 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+# Decimal notation with an optional exponent; casts would also take type suffixes and hexadecimal.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def stripped(text) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_(text).cast("string"), r"^\s+|\s+$", "")
+
+
 def lenient_number(text) -> Column:
     """Trimmed decimal text as a double; blanks, junk and non-finite values give null."""
-    t = F.trim(col_(text).cast("string"))
-    num = t.try_cast("double")
+    t = stripped(text)
+    num = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     finite = ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     return F.when(num.isNotNull() & finite, num)
 
@@ -51,7 +60,7 @@ def code_value(text) -> Column:
 
 def text_flag(text) -> Column:
     """'true' / 'false' in any case and spacing as a boolean; anything else is null."""
-    t = F.lower(F.trim(col_(text).cast("string")))
+    t = F.lower(stripped(text))
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False)).otherwise(
         F.lit(None).cast("boolean"))
 

@@ -219,11 +219,12 @@ def cleaning_report(runs: DataFrame, read: DataFrame, audit: DataFrame, clean: D
     samples = per_run.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum("nulls"), F.lit(0)).alias("sample_nulls"),
-        F.count(F.lit(1)).alias("runs"),
         F.count_if("text_times").alias("text_runs"))
+    # a usable run without a good line still had its code text converted
+    usable = usable_runs(audit).agg(F.count(F.lit(1)).alias("runs"))
     kept = clean.agg(F.count(F.lit(1)).alias("kept"))
     out_n = outliers.agg(F.coalesce(F.sum("n_outliers"), F.lit(0)).alias("outliers"))
-    one = join_single_rows(reg, n_clean_runs, samples, kept, out_n)
+    one = join_single_rows(reg, n_clean_runs, samples, usable, kept, out_n)
     metrics = F.array(
         F.struct(F.lit("duplicate_rows").alias("metric"),
                  (F.col("lines") - F.col("clean_lines") + F.col("rows") - F.col("kept")).alias("value")),

@@ -191,11 +191,17 @@ def ageing_ratios(table: DataFrame) -> DataFrame:
 def one_hot_mode(table: DataFrame, modes: list[str]) -> DataFrame:
     """One boolean ``mode_<value>`` column per firing mode in ``modes``; drops test_mode.
 
-    ``modes`` is the sorted list of observed values (see :func:`observed_modes`).
+    ``modes`` is the sorted list of observed values (see :func:`observed_modes`). Column names
+    ignore case, so of values that differ in nothing else the later ones get a number: ``mode_<value>_2``.
     """
+    seen: dict[str, int] = {}
+    names = []
+    for mode in modes:
+        n = seen[mode.lower()] = seen.get(mode.lower(), 0) + 1
+        names.append(f"mode_{mode}" + (f"_{n}" if n > 1 else ""))
     return table.select(
         *[c for c in table.columns if c != "test_mode"],
-        *[F.col("test_mode").eqNullSafe(F.lit(m)).alias(f"mode_{m}") for m in modes])
+        *[F.col("test_mode").eqNullSafe(F.lit(m)).alias(name) for m, name in zip(modes, names)])
 
 
 def observed_modes(table: DataFrame) -> list[str]:

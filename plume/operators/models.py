@@ -138,40 +138,60 @@ BOOST_ITERATIONS = 100
 BOOST_RATE = 0.1
 BOOST_MIN_LEAF = 20
 BOOST_VALIDATION = 0.1
+# Iterations without a gain on the held-out rows after which boosting stops.
+BOOST_PATIENCE = 10
 # A depth-unlimited tree with at most 31 leaves is mapped to depth 5 (32 leaves).
 UNLIMITED_DEPTH = 5
 
 
 def boosted_estimator(iterations: int, rate: float, depth: int | None, min_leaf: int,
-                      seed: int = SEED, validation: bool = True) -> GBTRegressor:
+                      seed: int = SEED) -> GBTRegressor:
     """MLlib gradient boosting with squared error.
 
     MLlib fits each tree to twice the residual, so the learning rate is halved
     to give the same step as a booster that fits the residual itself.
     """
-    kw = dict(featuresCol="_x", labelCol="label", predictionCol="_pred", maxIter=iterations,
-              stepSize=rate / 2.0, maxDepth=UNLIMITED_DEPTH if depth is None else depth,
-              minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=seed, lossType="squared")
-    if validation:
-        kw["validationIndicatorCol"] = "_val"
-    return GBTRegressor(**kw)
+    return GBTRegressor(featuresCol="_x", labelCol="label", predictionCol="_pred", maxIter=iterations,
+                        stepSize=rate / 2.0, maxDepth=UNLIMITED_DEPTH if depth is None else depth,
+                        minInstancesPerNode=min_leaf, maxBins=MAX_BINS, seed=seed, lossType="squared")
+
+
+def iterations_kept(losses: list[float], patience: int = BOOST_PATIENCE) -> int:
+    """Iterations up to the best loss before the first ``patience`` ones in a row without a gain."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
 
 
 def fit_boosted_trees(train: DataFrame, iterations: int = BOOST_ITERATIONS, rate: float = BOOST_RATE,
                       depth: int | None = None, min_leaf: int = BOOST_MIN_LEAF,
                       l2: float = 0.0, seed: int = SEED, features: list[str] | None = None,
                       early_stopping: bool = True, with_train_metrics: bool = False) -> FittedModel:
-    """Gradient-boosted regression trees; a tenth of the rows (by seeded hash) validates."""
+    """Gradient-boosted regression trees; a tenth of the rows (by seeded hash) validates.
+
+    All iterations are fitted first, since MLlib's own stopping rule ends at the first small
+    gain. If the held-out loss stopped falling earlier, the shorter model is fitted again; the
+    seed gives it the same trees.
+    """
     if l2 != 0.0:
         raise ValueError("leaf L2 regularisation is not available for Spark's boosted trees")
     features = features or feature_names()
     data = VectorAssembler(inputCols=features, outputCol="_x").transform(train)
     if early_stopping:
         u = F.xxhash64(F.lit(seed), "uid", "pos").bitwiseAND(F.lit(1023))
-        data = data.withColumn("_val", u < F.lit(int(1024 * BOOST_VALIDATION)))
-    est = boosted_estimator(iterations, rate, depth, min_leaf, seed, validation=early_stopping)
+        held_out = u < F.lit(int(1024 * BOOST_VALIDATION))
+        data, validation = data.where(~held_out), data.where(held_out)
+    est = boosted_estimator(iterations, rate, depth, min_leaf, seed)
     t0 = time.perf_counter()
     spark_model = est.fit(data)
+    if early_stopping and not validation.isEmpty():
+        kept = iterations_kept(spark_model.evaluateEachIteration(validation, "squared"))
+        if kept < spark_model.getNumTrees:
+            spark_model = boosted_estimator(kept, rate, depth, min_leaf, seed).fit(data)
     model = FittedModel("hist_gradient_boosting", features, None, time.perf_counter() - t0, {},
                         spark_model=spark_model)
     if with_train_metrics:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plume.functions import nan_to_null, split_of
 from plume.operators.joins import attach
+from plume.session import materialize
 
 RUNS_TABLE = "firing_runs"
 SAMPLES_TABLE = "sensor_samples"
@@ -42,13 +43,13 @@ def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 def ordinal(df: DataFrame, order_cols: list[str], name: str = "ordinal") -> DataFrame:
     """1-based rank of every row in a global order, computed without a single-partition window.
 
-    The frame is range-partitioned and sorted; each partition counts its rows,
-    a table of one row per partition turns the counts into offsets, and each
-    row adds its place within the partition.
+    The frame is range-partitioned, sorted and stored with each row's partition and
+    place in it; a table of one row per partition turns counts into offsets. Counts and rows
+    come from the same stored table, since a second sort may cut the partitions elsewhere.
     """
-    sorted_df = (df.orderBy(*order_cols)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+    sorted_df = materialize(df.orderBy(*order_cols)
+                            .withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()))
     per_part = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_part.select(
         "_pid",

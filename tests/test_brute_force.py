@@ -105,6 +105,19 @@ def test_sampling_is_exact_and_repeatable(spark):
     assert rows == sorted(rows)
 
 
+def test_ranks_of_large_tables_have_no_gaps(spark):
+    """Wide rows, so that the sort has many partitions and their bounds depend on what is read."""
+    from plume.sources.tables import list_run_files
+    n = 400_000
+    files = spark.range(n).select(
+        F.concat(F.lit("train/"), F.sha2(F.col("id").cast("string"), 256), F.lit(".csv")).alias("path"),
+        F.col("id").alias("size_bytes"), F.lit(None).cast("string").alias("header"))
+    rows = list_run_files(files).toPandas().sort_values("ordinal")
+    assert rows.ordinal.tolist() == list(range(1, n + 1)) and rows.path.is_monotonic_increasing and rows.size_bytes.nunique() == n
+    some = sampling.sample_fraction(files.withColumn("uid", F.col("size_bytes") % 9), 0.3, keys=("uid", "size_bytes")).toPandas()
+    assert len(some) == some.size_bytes.nunique() == int(n * 0.3)
+
+
 def test_prediction_scatter_axis(spark):
     preds = jobs.predict(spark, D)
     got = evaluation.prediction_scatter(preds).where("model = 'ridge'")

@@ -247,3 +247,21 @@ def test_error_percentiles_over_all_rows(spark):
     got = {r.p: r.value for r in evaluation.error_percentiles(preds).collect()}
     want = np.percentile(np.abs(lab - pred), [50, 90, 95, 99])
     assert [got[p] for p in (50, 90, 95, 99)] == pytest.approx(list(want), rel=1e-12)
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["13", " 13.0\t", "1e1", ".5", "13d", "13f", "0x1p3", "NaN", "Infinity", "1_0", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(code_value("t")).toPandas().iloc[:, 0].tolist()
+    assert got == [13, 13, 10, 0.5] + [0] * 8
+
+
+def test_flag_text_ignores_any_white_space(spark):
+    got = spark.createDataFrame([("\ttrue\n",), (" FALSE ",), ("yes",)], "t string").select(text_flag("t")).collect()
+    assert [r[0] for r in got] == [True, False, None]
+
+
+def test_modes_that_differ_in_case_get_columns_of_their_own(spark, scratch):
+    table = spark.createDataFrame([(1, "Pulse"), (2, "pulse"), (3, None)], "uid long, test_mode string")
+    hot = features.one_hot_mode(table, features.observed_modes(table))
+    hot.write.parquet(f"{scratch}/modes")
+    assert hot.columns == ["uid", "mode_Pulse", "mode_pulse_2"] and [r.mode_pulse_2 for r in hot.orderBy("uid").collect()] == [False, True, False]

@@ -116,9 +116,17 @@ def test_trees_beat_the_mean(stages):
     base = _mean_rmse(stages.train_rows, stages.test_rows)
     from plume.operators.evaluation import regression_metrics
     gbt = models.fit_boosted_trees(stages.train_rows, iterations=20)
-    assert regression_metrics(gbt.predict(stages.test_rows)).first().rmse < base
+    single = models.fit_boosted_trees(stages.train_rows, iterations=1)
+    error = lambda model: regression_metrics(model.predict(stages.test_rows)).first().rmse
+    assert gbt.spark_model.getNumTrees > 5 and error(gbt) < error(single) < base
     forest = models.fit_random_forest(stages.train_rows, trees=10, depth=6)
     p = forest.predict(stages.test_rows)
     assert regression_metrics(p).first().rmse < base
     lo, hi = stages.train_rows.agg(F.min("label"), F.max("label")).first()
     assert p.where((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
+
+
+def test_boosting_stops_after_ten_iterations_without_gain():
+    assert models.iterations_kept([5, 4, 3]) == 3
+    assert models.iterations_kept([5, 3, *[4] * 10, 1]) == 2
+    assert models.iterations_kept([5, 3, *[4] * 9, 1]) == 12
