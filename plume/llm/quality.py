@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ LABELLERS = {
     "plain_new_word": (GOOD, 0.7),
 }
 
+# Votes of a text as one number, a digit for each labeller.
+PLACES = 3 ** np.arange(len(LABELLERS))
+
 # The scorer learns from the texts with the smallest hashed ids.
 TRAIN_DOCUMENTS = 4_000
 HASHED = 4_096
@@ -72,6 +76,10 @@ def votes(words: Words, facts: dict[str, np.ndarray] | None = None) -> np.ndarra
     return out
 
 
+def _patterns(codes: np.ndarray) -> np.ndarray:
+    return codes[:, None] // PLACES % 3
+
+
 @dataclass
 class LabelModel:
     """Share of good texts, and how often each labeller is right when it votes."""
@@ -119,22 +127,29 @@ def _logit(weights: np.ndarray, keys: np.ndarray, share: np.ndarray, n: int) ->
     return np.bincount(keys // HASHED, share * weights[keys % HASHED], n) + weights[HASHED]
 
 
-def fit_scorer(texts: pa.Array, model: LabelModel, rounds: int = 300) -> np.ndarray:
-    """Weights of hashed shapes and a constant, by logistic regression on the label model's probabilities."""
-    words = Words(texts)
-    facts = _word_facts(words)
-    target = model.posterior(votes(words, facts))
-    keys, share = _shapes(words, facts)
+def fit_scorer(target: np.ndarray, keys: np.ndarray, share: np.ndarray, good: float, rounds: int = 300) -> np.ndarray:
+    """Weights of hashed shapes and a constant, by logistic regression on the texts' probabilities of being good."""
     weights, scale = np.zeros(HASHED + 1), np.full(HASHED + 1, 1e-6)
-    weights[HASHED] = np.log(model.good / (1 - model.good))
+    weights[HASHED] = np.log(good / (1 - good))
     for _ in range(rounds):
-        off = target - 1 / (1 + np.exp(-np.clip(_logit(weights, keys, share, len(texts)), -30, 30)))
+        off = target - 1 / (1 + np.exp(-np.clip(_logit(weights, keys, share, len(target)), -30, 30)))
         slope = np.append(np.bincount(keys % HASHED, share * off[keys // HASHED], HASHED), off.sum()) - 0.01 * weights
         scale += slope**2
         weights += 0.5 * slope / np.sqrt(scale)
     return weights
 
 
+def _examples(batches):
+    """Votes and hashed shapes of each text: all that the scorer learns from."""
+    for batch in slices(batches):
+        words = Words(batch.column("text"))
+        facts = _word_facts(words)
+        keys, share = _shapes(words, facts)
+        cuts = np.searchsorted(keys, np.arange(batch.num_rows + 1) * HASHED).astype(np.int32)
+        yield pa.record_batch([pa.array(votes(words, facts) @ PLACES), pa.ListArray.from_arrays(cuts, (keys % HASHED).astype(np.int16)),
+                               pa.ListArray.from_arrays(cuts, share.astype(np.float32))], ["pattern", "keys", "shares"])
+
+
 def score_quality(docs: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """One row per document: doc_id, score (the probability that it is good text) and kept.
 
@@ -145,15 +160,18 @@ def score_quality(docs: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
 
     def vote(batches):
         for batch in slices(batches):
-            patterns = votes(Words(batch.column("text"))) @ 3 ** np.arange(len(LABELLERS))
-            codes, counts = np.unique(patterns, return_counts=True)
+            codes, counts = np.unique(votes(Words(batch.column("text"))) @ PLACES, return_counts=True)
             yield pa.record_batch([pa.array(codes), pa.array(counts)], ["pattern", "n"])
     seen = docs.mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).toPandas()
-    patterns = seen.pattern.to_numpy(np.int64)[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
-    model = fit_label_model(patterns, seen.n.to_numpy(float))
-    sample = (docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS)
-              .select("text").toArrow().combine_chunks())
-    weights = fit_scorer(sample.column(0).chunk(0) if sample.num_rows else pa.array([], pa.string()), model)
+    model = fit_label_model(_patterns(seen.pattern.to_numpy(np.int64)), seen.n.to_numpy(float))
+    order = F.xxhash64("doc_id")
+    last = docs.select(order.alias("at")).orderBy("at").limit(TRAIN_DOCUMENTS).agg(F.max("at")).first()[0]
+    sample = (docs.where(order <= F.lit(last)).limit(TRAIN_DOCUMENTS)
+              .mapInArrow(_examples, "pattern long, keys array<smallint>, shares array<float>").toArrow().combine_chunks())
+    text = np.repeat(np.arange(sample.num_rows), pc.list_value_length(sample.column("keys")).to_numpy())
+    weights = fit_scorer(model.posterior(_patterns(sample.column("pattern").to_numpy())),
+                         text * HASHED + pc.list_flatten(sample.column("keys")).to_numpy(),
+                         pc.list_flatten(sample.column("shares")).to_numpy().astype(float), model.good)
 
     def score(batches):
         for batch in slices(batches):

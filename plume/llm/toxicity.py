@@ -24,8 +24,8 @@ FEATURES = len(BEGINNINGS) * HASHED
 
 # The model learns from at most this many documents of each label, those with the
 # smallest hashed ids, and this much text in all.
-TRAIN_DOCUMENTS = 1_500
-TRAIN_BYTES = 16 << 20
+TRAIN_DOCUMENTS = 1_000
+TRAIN_BYTES = 8 << 20
 ROUNDS = 25
 
 # Share of the toxic texts that a further explaining feature has to cover.
@@ -132,7 +132,9 @@ def fit_chain(texts: pa.Array, label: np.ndarray) -> Chain:
     words = Words(texts, fold=True, plain=True)
     offsets, hashed = words.offsets, features(words)
     text = np.repeat(np.arange(len(label)), np.diff(offsets))
-    tag = (np.isin(hashed, telling_features(hashed, text, label)).any(axis=0) & (label[text] == 1)).astype(float)
+    telling = np.zeros(FEATURES, bool)
+    telling[telling_features(hashed, text, label)] = True
+    tag = (telling[hashed].any(axis=0) & (label[text] == 1)).astype(float)
     starts = np.zeros(len(tag), bool)
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
     earlier = np.append(0.0, tag[:-1]) * ~starts
