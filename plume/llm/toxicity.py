@@ -167,7 +167,8 @@ def training_texts(docs: DataFrame, labels: DataFrame, size: int = TRAIN_DOCUMEN
     order = Window.partitionBy("toxic").orderBy("_order", "doc_id")
     chosen = (labels.withColumn("_order", F.xxhash64("doc_id")).withColumn("_place", F.row_number().over(order))
               .where(F.col("_place") <= size))
-    rows = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
+    # at most ``size`` ids of each label, so the texts need not be shuffled
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     rows = (rows.withColumn("_sum", F.sum(F.octet_length("text")).over(Window.orderBy("_place", "toxic", "doc_id")))
             .where(F.col("_sum") <= TRAIN_BYTES).select("text", "toxic").toArrow().combine_chunks())
     if not rows.num_rows:
