@@ -55,8 +55,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids of each document, and the text that they decode to."""
-    coded = pieces.encode_pieces(load_table(spark, data_dir, "documents"), pieces.default_model())
-    return pieces.with_decoded(coded, pieces.default_model())
+    return pieces.encode_pieces(load_table(spark, data_dir, "documents"), pieces.default_model(), with_text=True)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from plume.llm.text import Words, slices
+from plume.llm.text import SLICE_BYTES, Words, slices
 from plume.llm.tokens import IdStore
 
 SPACE = "▁"
@@ -33,13 +33,17 @@ def default_model(name: str = "piece_bpe_32k.model") -> str:
 
 class Units(Words):
     """Stretches of text between which no piece can lie: each begins at a space after another character,
-    or is one control character. They cover the whole text."""
+    or is one of the ``lone`` bytes, which no piece holds. They cover the whole text."""
+
+    def __init__(self, texts: pa.Array, lone: np.ndarray):
+        self.lone = lone
+        super().__init__(texts)
 
     def _find(self, bounds: np.ndarray, n: int, plain: bool) -> None:
-        control, space = self.data < 32, self.data == 32
-        first = control | space
+        lone, space = self.lone[self.data], self.data == 32
+        first = lone | space
         first[1:] &= ~(space[1:] & space[:-1])
-        first[1:] |= control[:-1]
+        first[1:] |= lone[:-1]
         first[bounds[:-1][bounds[:-1] < n]] = True
         self.start = np.flatnonzero(first)
         self.end = np.append(self.start[1:], n)[:len(self.start)]
@@ -66,12 +70,16 @@ class PieceModel:
         self.penalty = min(scores) - 10
         # log probability of each piece; minus infinity for what only begins one
         self.table = {p[:n]: -math.inf for p in self.pieces for n in range(1, len(p))} | {p: s for p, (s, _) in self.pieces.items()}
-        self.splits_at_spaces = not any(SPACE in p.lstrip(SPACE) or min(p) < " " for p in self.pieces)
+        self.splits_at_spaces = not any(SPACE in p.lstrip(SPACE) for p in self.pieces)
+        held = set().union(*self.pieces)
+        self.lone = np.array([b < 32 and chr(b) not in held for b in range(256)])
         self.bytes = [b""] * len(ids)
         for piece, (_, i) in self.pieces.items():
             self.bytes[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
             self.bytes[i] = bytes([byte])
+        self.spelling = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.ends = np.cumsum([len(b) for b in self.bytes])
 
     def _single(self, char: str) -> list[int]:
         """Ids of a character without a piece: its bytes."""
@@ -128,9 +136,20 @@ class PieceModel:
         coded = [list(self.stream([u.replace(SPACE, _OWN_SPACE).replace(" ", SPACE)])) for u in units]
         return np.array([i for ids in coded for i in ids], np.uint32), np.array([len(ids) for ids in coded], np.int64)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of ids that were coded with a leading space."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of id lists that were coded with a leading space; what is not UTF-8 is replaced."""
+        flat = ids.flatten().to_numpy()
+        size = np.diff(self.ends, prepend=0)[flat]
+        ends = np.append(0, np.cumsum(size))
+        data = self.spelling[np.repeat(self.ends[flat] - ends[1:], size) + np.arange(ends[-1])]
+        bounds = ends[np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))]
+        data = np.delete(data, bounds[:-1][np.diff(bounds) > 0])
+        bounds -= np.append(0, np.cumsum(np.diff(bounds) > 0))
+        raw = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        try:
+            return raw.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.string())
 
 
 _MODELS: dict[str, tuple[PieceModel, IdStore]] = {}
@@ -143,9 +162,11 @@ def _model(path: str) -> tuple[PieceModel, IdStore]:
     return _MODELS[path]
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, with_text: bool = False) -> DataFrame:
     """One row per document: doc_id and the array ``ids`` of its text, which begins with a space sign.
 
+    ``with_text`` adds the ``text`` that the ids decode to, in the same pass.
+
     A null or empty text has no ids. Only doc_id (which may be null or repeat) and text are read.
     """
     def run(batches):
@@ -154,23 +175,24 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
             # the leading space makes a first word equal to the same word elsewhere
             texts = pa.array([" " + t if t else "" for t in batch.column("text").to_pylist()], pa.string())
             if pieces.splits_at_spaces:
-                ids, bounds = store.encode(Units(texts))
+                ids, bounds = store.encode(Units(texts, pieces.lone))
             else:
                 ids, count = pieces.code(texts.to_pylist())
                 bounds = np.append(0, np.cumsum(count))
-            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(
-                bounds.astype(np.int32), ids.astype(np.int32))], ["doc_id", "ids"])
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+            columns = {"doc_id": batch.column("doc_id"),
+                       "ids": pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))}
+            if with_text:
+                columns["text"] = pieces.decode(columns["ids"])
+            yield pa.record_batch(columns)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id long, ids array<int>" + ", text string" * with_text)
 
 
 def with_decoded(coded: DataFrame, model: str) -> DataFrame:
     """Rows of (doc_id, ids) with the ``text`` that the ids stand for; null ids give an empty text."""
     def run(batches):
         pieces, _ = _model(model)
-        for batch in batches:
+        for batch in slices(batches, "ids", SLICE_BYTES // 4):
             ids = batch.column("ids")
-            flat = ids.flatten().to_pylist()
-            ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
-            texts = [pieces.decode(flat[a:b]) for a, b in zip([0] + ends[:-1], ends)]
-            yield pa.record_batch([batch.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.record_batch([batch.column("doc_id"), ids, pieces.decode(ids)], ["doc_id", "ids", "text"])
     return coded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

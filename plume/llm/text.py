@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text bytes handled at once: every temporary array stays below 8 times this,
 # except for a single longer text.
@@ -128,13 +129,12 @@ class Words:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches of about ``max_bytes`` of text, one long text at least."""
+    """The same rows in smaller batches of about ``max_bytes`` of text (or items of a list column), one long row at least."""
     for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        sizes = batch.column(column).cast(pa.large_string()).fill_null("")
-        ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset + 1:sizes.offset + len(sizes) + 1]
-        at, base = 0, np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset]
+        values = batch.column(column)
+        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
+        at, base = 0, 0
         while at < batch.num_rows:
             upto = max(at + 1, int(np.searchsorted(ends, base + max_bytes, "right")))
             yield batch.slice(at, upto - at)

@@ -3,10 +3,12 @@
 import math
 import random
 
+import pyarrow as pa
+
 from plume.llm.pieces import SPACE, PieceModel, default_model, encode_pieces, with_decoded
 
 TEXTS = [None, "", " ", "a", "a  b\n c\tZ ﬁ", "\n\n x", f"own {SPACE}{SPACE} sign", "日本語 🙂🙂 \x00 end ", "   ", "is" * 3000,
-         "trailing  ", "Größe naïve coöperation"]
+         "trailing  ", "Größe naïve coöperation", "f();\r\n  {\r\r\n\t}\r x"]
 
 
 def whole(model, text):
@@ -51,7 +53,16 @@ def test_round_trip(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
     coded = encode_pieces(docs, default_model())
     assert {r.doc_id: r.text for r in with_decoded(coded, default_model()).collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in encode_pieces(docs, default_model(), with_text=True).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert coded.where("doc_id < 2 and size(ids) > 0").count() == 0
     model = PieceModel(default_model())
+    assert model.splits_at_spaces
     for r in coded.where("doc_id >= 2").limit(80).collect():  # units between spaces change nothing
-        assert r.ids == model.code([" " + texts[r.doc_id]])[0].tolist()
+        text = texts[r.doc_id]
+        assert r.ids == model.code([" " + text if text else ""])[0].tolist()
+
+
+def test_ids_that_form_no_text_are_replaced():
+    model = PieceModel(default_model())
+    half = [model.pieces[SPACE][1], model.byte_ids["é".encode()[0]]]
+    assert model.decode(pa.array([half, None, []], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", "", ""]
