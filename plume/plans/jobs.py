@@ -7,6 +7,8 @@ A data folder holds ``firing_runs.parquet`` (the run register),
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,13 @@ from plume.operators import (cleaning, evaluation, explore, features, models, sa
 from plume.plans import pipelines
 from plume.plans.context import shared_stages
 from plume.session import work_path
-from plume.sources import store, tables
+from plume.sources import series_text, store, tables
 from plume.streaming import run_summaries
 
+logger = logging.getLogger(__name__)
+# Files with an unusable header that a log names; series_text.unusable_files lists all.
+LOGGED_FILES = 100
+
 
 # ------------------------------------------------------------ sources
 
@@ -41,6 +47,20 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_stages(spark, data_dir).audit
 
 
+def ingest_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of registered runs per audit status."""
+    return tables.audit_counts(shared_stages(spark, data_dir).audit)
+
+
+def read_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample rows of series files that were delivered as text; files with an unusable header are logged."""
+    lines = tables.load_table(spark, data_dir, "series_lines")
+    unusable = series_text.unusable_files(lines)
+    for row in unusable.orderBy("path").limit(LOGGED_FILES).collect():
+        logger.warning("%s is not read, since its header is %r", row.path, row.header)
+    return series_text.read_series_files(lines)
+
+
 def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test label of every registered run."""
     return tables.assign_split(shared_stages(spark, data_dir).runs)

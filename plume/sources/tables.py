@@ -109,6 +109,7 @@ def list_run_files(files: DataFrame) -> DataFrame:
 
 # Number of comma-separated fields above which a bad line fails its run.
 MAX_FIELDS = 6
+AUDIT_STATUSES = ["ok", "missing", "empty", "malformed"]
 
 
 def ingest_audit(runs: DataFrame, files: DataFrame, samples: DataFrame,
@@ -135,8 +136,9 @@ def ingest_audit(runs: DataFrame, files: DataFrame, samples: DataFrame,
 
 
 def audit_counts(audit: DataFrame) -> DataFrame:
-    """Number of runs per audit status."""
-    return audit.groupBy("status").agg(F.count(F.lit(1)).alias("runs"))
+    """Number of runs per audit status, 0 for a status that no run has."""
+    counts = [F.struct(F.lit(s).alias("status"), F.count_if(F.col("status") == s).alias("runs")) for s in AUDIT_STATUSES]
+    return audit.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def usable_runs(audit: DataFrame) -> DataFrame:
