@@ -15,6 +15,8 @@ from plume.operators.explore import ranked_within
 from plume.operators.joins import attach
 from plume.operators.quantiles import exact_quantiles
 from plume.operators.sampling import uniform_hash
+from plume.operators.series import row_index
+from plume.session import materialize
 from plume.sources.tables import distinct_runs
 
 TEST_UNITS = (13, 24)
@@ -101,6 +103,57 @@ def error_percentiles(preds: DataFrame, percents=ERROR_PERCENTILES) -> DataFrame
     ])).alias("z")).select("model", "z.p", "z.value")
 
 
+def error_percentiles_exact(preds: DataFrame, percents=ERROR_PERCENTILES) -> DataFrame:
+    """:func:`error_percentiles` with the number of scored rows behind each value."""
+    points = scored(preds).groupBy("model").agg(F.count(F.lit(1)).alias("points"))
+    return error_percentiles(preds, percents).join(points, "model").select("model", "p", "value", "points")
+
+
+RESAMPLES = 1_000
+INTERVAL = (0.025, 0.975)
+
+
+def metric_intervals(preds: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
+    """Each model's scores with 95% bootstrap intervals over runs.
+
+    Rows of one run depend on each other, so whole runs are drawn with replacement, as many
+    as there are. Every run is first reduced to the sums behind the scores; a resample then adds
+    up the sums of the runs it drew. Models scored on the same runs share their draws.
+    """
+    overall = regression_metrics(preds)
+    e = F.col("label") - F.col("prediction")
+    centre = scored(preds).groupBy("model").agg(F.avg("label").alias("centre"))
+    sums = scored(preds).groupBy("model", "uid").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("squares"), F.sum(F.abs(e)).alias("sizes"),
+        F.avg("label").alias("mean"), F.var_pop("label").alias("var"))
+    off = F.col("mean") - F.col("centre")
+    sums = sums.join(centre, "model").withColumns(
+        {"off": F.col("n") * off, "spread": F.col("n") * (F.col("var") + off * off)})
+    # Stored, since the draws and the sums they pick must agree on the numbers of the runs.
+    runs = materialize(row_index(sums, ["model"], "uid", name="i", total="runs"))
+
+    draw = F.pmod(F.xxhash64(F.lit(seed), "b", "i"), F.col("runs"))
+    drawn = (runs.select("model", "i", "runs", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("b"))
+             .groupBy("model", "b", draw.alias("i")).agg(F.count(F.lit(1)).alias("times")))
+    parts = ("n", "squares", "sizes", "off", "spread")
+    total = drawn.join(runs, ["model", "i"]).groupBy("model", "b").agg(
+        F.first("centre").alias("centre"), *[F.sum(F.col("times") * F.col(c)).alias(c) for c in parts])
+    around_mean = F.col("spread") - F.col("off") * F.col("off") / F.col("n")
+    # Equal labels leave a spread of rounding errors only.
+    varied = around_mean > 1e-15 * F.col("n") * F.col("centre") * F.col("centre")
+    r2 = F.when(varied, 1 - F.col("squares") / around_mean).otherwise(F.when(F.col("squares") == 0, 1.0).otherwise(0.0))
+    scores = {"rmse": F.sqrt(F.col("squares") / F.col("n")), "mae": F.col("sizes") / F.col("n"), "r2": r2}
+    bounds = total.groupBy("model").agg(*[
+        F.percentile(score, F.array(*[F.lit(q) for q in INTERVAL])).alias(f"_{m}") for m, score in scores.items()])
+    counts = runs.groupBy("model").agg(F.count(F.lit(1)).alias("runs"))
+    rows = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"_{m}").alias("bounds"))
+                               for m in scores]))
+    out = overall.join(bounds, "model").join(counts, "model").select("model", "runs", rows.alias("m")).select("model", "runs", "m.*")
+    single = F.col("runs") == 1
+    return out.select("model", "metric", "value", *[
+        F.when(single, F.col("value")).otherwise(F.col("bounds")[k]).alias(name) for k, name in enumerate(("lower", "upper"))], "runs")
+
+
 def _sample_per_model(d: DataFrame, n: int, seed: int) -> DataFrame:
     """Up to n rows per model, uniformly without replacement, by seeded hash rank."""
     d = d.withColumn("_u", uniform_hash(seed, "uid", "pos"))

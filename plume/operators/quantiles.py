@@ -7,9 +7,10 @@ linear interpolation between the order statistics of rank floor((n-1)p) and
 ceil((n-1)p), found in two passes with partial aggregation:
 
 1. per group: the count and a streaming quantile sketch (``percentile_approx``)
-   that brackets rank (n-1)p between two values a <= b whatever n is;
-2. per group and p: the number of values below a, the numbers equal to a and
-   to b, and the values strictly between a and b (a few per sketch accuracy).
+   that gives two values a <= b around the wanted rank;
+2. per group and p: how many values lie below a and how many equal a or b, the
+   values strictly between them (a small share of the group), and the nearest
+   value on either side, since the wanted ranks may lie one beyond the bracket.
 
 The wanted order statistics are then picked from those counts and the short
 sorted list. If a bracket ever missed its rank the job fails rather than
@@ -21,64 +22,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups of at most SMALL_GROUP values are collected whole (a bounded buffer).
-# Larger groups are bracketed by the sketch: the margin covers the rank error
-# of the sketch (n / ACCURACY) and the shift between the sketch's rank and the
-# interpolation ranks (at most one value, under n / SMALL_GROUP), so a bracket
-# holds about 2 n (1 / SMALL_GROUP + 3 / ACCURACY) values.
-SMALL_GROUP = 1_000_000
-ACCURACY = 1_000_000
+# The sketch misses a rank by at most n / ACCURACY; a bracket reaches BRACKET times as far
+# to either side, so it holds about 2 n BRACKET / ACCURACY values.
+ACCURACY = 10_000
 BRACKET = 3.0
+# Parts in which the values of a group meet its brackets, so that no task needs the whole group.
+PARTS = 8
 
 
-def exact_quantiles(df: DataFrame, groups: list[str], value, probs: list[float], names: list[str],
-                    accuracy: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: list[str], value, probs: list[float], names: list[str]) -> DataFrame:
     """One row per group with a non-null value: the linear-interpolated quantiles ``names``."""
     if not groups:
         keyed = df.withColumn("_all_rows", F.lit(0))
-        return exact_quantiles(keyed, ["_all_rows"], value, probs, names, accuracy).drop("_all_rows")
-    acc = accuracy or ACCURACY
-    small = SMALL_GROUP
-    margin = 1.0 / small + BRACKET / acc
+        return exact_quantiles(keyed, ["_all_rows"], value, probs, names).drop("_all_rows")
+    margin = BRACKET / ACCURACY
     v = df.select(*groups, (F.col(value) if isinstance(value, str) else value).cast("double").alias("_v"))
     v = v.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
-    stats = v.groupBy(*groups).agg(
+    brackets = v.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows]), acc).alias("_a"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in highs]), acc).alias("_b"))
-    d = v.join(stats, groups)
-    is_small = F.col("_n") <= F.lit(small)
-    aggs = [F.first("_n").alias("_n"),
-            F.array_sort(F.collect_list(F.when(is_small, F.col("_v")))).alias("_all")]
+        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows]), ACCURACY).alias("_a"),
+        F.percentile_approx("_v", F.array(*[F.lit(x) for x in highs]), ACCURACY).alias("_b"))
+    # Joined on group and part, rows are not yet gathered by group: the aggregation
+    # below combines them in every task first and shuffles the results only.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    d = v.withColumn("_part", F.spark_partition_id() % PARTS).join(
+        brackets.withColumn("_part", parts), [*groups, "_part"])
+    aggs = [F.first("_n").alias("_n")]
+    x = F.col("_v")
     for i in range(len(probs)):
         a, b = F.col("_a")[i], F.col("_b")[i]
         aggs += [F.first(a).alias(f"_a{i}"), F.first(b).alias(f"_b{i}"),
-                 F.count_if(F.col("_v") < a).alias(f"_below{i}"),
-                 F.count_if(F.col("_v") == a).alias(f"_eqa{i}"),
-                 F.count_if((F.col("_v") == b) & (a < b)).alias(f"_eqb{i}"),
-                 F.array_sort(F.collect_list(F.when((F.col("_v") > a) & (F.col("_v") < b), F.col("_v"))))
-                 .alias(f"_mid{i}")]
-    sel = d.groupBy(*groups).agg(*aggs)
+                 F.count_if(x < a).alias(f"_below{i}"), F.count_if(x == a).alias(f"_eqa{i}"),
+                 F.count_if((x == b) & (a < b)).alias(f"_eqb{i}"),
+                 F.max(F.when(x < a, x)).alias(f"_before{i}"), F.min(F.when(x > b, x)).alias(f"_after{i}"),
+                 F.collect_list(F.when((x > a) & (x < b), x)).alias(f"_mid{i}")]
+    found = d.groupBy(*groups).agg(*aggs)
+    found = found.withColumns({f"_mid{i}": F.array_sort(f"_mid{i}") for i in range(len(probs))})
     out = [F.col(g) for g in groups]
     n = F.col("_n")
     for i, (p, name) in enumerate(zip(probs, names)):
-        below, eqa, eqb = F.col(f"_below{i}"), F.col(f"_eqa{i}"), F.col(f"_eqb{i}")
-        mid = F.col(f"_mid{i}")
+        below, eqa, eqb, mid = (F.col(f"_{part}{i}") for part in ("below", "eqa", "eqb", "mid"))
 
         def at(k, i=i, below=below, eqa=eqa, eqb=eqb, mid=mid):
             j = k - below
             inside = j - eqa
-            missed = F.raise_error(F.lit("quantile bracket missed its rank"))
-            return (F.when(n <= F.lit(small), F.element_at(F.col("_all"), (k + 1).cast("int")))
-                    .when(j < 0, missed)
-                    .when(j < eqa, F.col(f"_a{i}"))
-                    .when(inside < F.size(mid), F.element_at(mid, (inside + 1).cast("int")))
-                    .when(inside < F.size(mid) + eqb, F.col(f"_b{i}"))
-                    .otherwise(missed))
+            beyond = inside - F.size(mid) - eqb
+            return (F.when(j == -1, F.col(f"_before{i}"))
+                    .when((j >= 0) & (inside < 0), F.col(f"_a{i}"))
+                    .when((inside >= 0) & (inside < F.size(mid)), F.try_element_at(mid, (inside + 1).cast("int")))
+                    .when((inside >= F.size(mid)) & (beyond < 0), F.col(f"_b{i}"))
+                    .when(beyond == 0, F.col(f"_after{i}"))
+                    .otherwise(F.raise_error(F.lit("quantile bracket missed its rank"))))
         h = (n - 1).cast("double") * F.lit(p)
         lo, hi = F.floor(h).cast("long"), F.ceil(h).cast("long")
         v_lo, v_hi = at(lo), at(hi)
         out.append((v_lo + (h - lo) * (v_hi - v_lo)).alias(name))
-    return sel.select(*out)
+    return found.select(*out)

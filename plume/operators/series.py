@@ -73,47 +73,39 @@ def with_lags(df: DataFrame, keys: list[str], order: str, lags: dict[str, list[i
     key. Optionally adds the row's 0-based place (``index``) and the key's row
     count (``total``). Exact for any gaps in ``order``.
 
-    One sliding frame per (key, block) collects the previous ``depth`` rows;
-    rows near a block's start also see the last ``depth`` rows of the blocks
-    before it, carried through the small per-block table.
+    Lags are plain window functions inside each (key, block). Only the first
+    rows of a later block look further back: into the last ``depth`` rows of
+    the blocks before it, which are gathered for keys of several blocks alone.
     """
     depth = max(max(js) for js in lags.values())
     cols = list(lags)
     d = df.withColumn("_blk", _blk(order, block))
-    w = Window.partitionBy(*keys, "_blk").orderBy(order)
-    d = (d.withColumn("_rn", F.row_number().over(w))
-         .withColumn("_prev", F.collect_list(F.struct(*[F.col(c) for c in cols])).over(w.rowsBetween(-depth, -1)))
-         # A row is among the last `depth` of its block when nothing lies `depth` rows ahead.
-         .withColumn("_tail_row", F.lead(F.lit(1), depth).over(w).isNull()))
-    # Last `depth` rows of every block, as a sorted array on one row per block.
-    tails = (d.where(F.col("_tail_row"))
-             .groupBy(*keys, "_blk")
-             .agg(F.max("_rn").alias("_bn"),
-                  F.array_sort(F.collect_list(F.struct(
-                      F.col("_blk").alias("b"), F.col("_rn").alias("r"),
-                      *[F.col(c).alias(c) for c in cols]))).alias("_tail")))
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ordered = by_key.orderBy("_blk")
+    by_key = Window.partitionBy(*keys).orderBy("_blk")
+    sizes = d.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_bn"))
+    starts = _block_offsets(sizes, keys, total)
+
+    # The last `depth` rows of every block that another one follows, newest last.
+    followed = sizes.withColumn("_next", F.lead("_blk").over(by_key)).where("_next is not null").select(*keys, "_blk")
+    newest = Window.partitionBy(*keys, "_blk").orderBy(F.desc(order))
+    row = F.struct(F.col(order).alias("_at"), *cols)
+    tails = (d.join(followed, [*keys, "_blk"], "left_semi").withColumn("_back", F.row_number().over(newest))
+             .where(F.col("_back") <= depth).groupBy(*keys, "_blk").agg(F.collect_list(row).alias("_tail")))
     # Every block holds at least one row, so `depth` earlier blocks hold every
     # row a lag of at most `depth` can reach.
-    carried = F.array_sort(F.flatten(F.collect_list("_tail").over(ordered.rowsBetween(-depth, -1))))
-    carried = F.slice(carried, F.greatest(F.size(carried) - depth + 1, F.lit(1)), depth)
-    carried = F.transform(carried, lambda x: F.struct(*[x[c].alias(c) for c in cols]))
-    small = tails.select(
-        *keys, "_blk",
-        F.coalesce(F.sum("_bn").over(ordered.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("_start"),
-        *([F.sum("_bn").over(by_key).alias(total)] if total else []),
-        carried.alias("_carry"))
-    d = d.join(small, [*keys, "_blk"])
-    history = F.when(F.col("_rn") > depth, F.col("_prev")).otherwise(
-        F.concat(F.coalesce(F.col("_carry"), F.array()), F.col("_prev")))
-    d = d.withColumn("_hist", history)
-    for c in cols:
-        for j in lags[c]:
-            d = d.withColumn(f"{prefix}{c}_lag{j}", F.try_element_at(F.col("_hist"), F.lit(-j))[c])
+    carried = F.array_sort(F.flatten(F.collect_list("_tail").over(by_key.rowsBetween(-depth, -1))))
+    carries = (starts.join(tails, [*keys, "_blk"], "left")
+               .withColumn("_carry", carried).drop("_tail"))
+
+    w = Window.partitionBy(*keys, "_blk").orderBy(order)
+    d = d.withColumns({"_rn": F.row_number().over(w),
+                       **{f"_{c}_{j}": F.lag(c, j).over(w) for c in cols for j in lags[c]}})
+    d = d.join(carries, [*keys, "_blk"])
+    rn = F.col("_rn")
+    values = {f"{prefix}{c}_lag{j}": F.when(rn > j, F.col(f"_{c}_{j}"))
+              .otherwise(F.try_element_at("_carry", F.least(rn - j - 1, F.lit(-1)))[c]) for c in cols for j in lags[c]}
     if index:
-        d = d.withColumn(index, F.col("_start") + F.col("_rn") - 1)
-    return d.drop("_blk", "_rn", "_bn", "_start", "_carry", "_tail_row", "_prev", "_hist")
+        values[index] = F.col("_start") + rn - 1
+    return d.withColumns(values).drop("_blk", "_rn", "_start", "_carry", *[f"_{c}_{j}" for c in cols for j in lags[c]])
 
 
 def _ignore_nulls(fn: str, column: str, keys: list[str], idx: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plume.functions import SAMPLE_RATE_HZ
 from plume.operators.quantiles import exact_quantiles
-from plume.operators.series import UNBOUNDED, block_size
+from plume.operators.series import UNBOUNDED, block_size, carry_neighbours, row_index
 
 CHANNELS = ("thrust", "mfr")
 ACTIVE_COLUMNS = [f"{c}_{s}" for c in CHANNELS for s in ("mean", "std", "min", "max", "median")]
@@ -102,6 +102,24 @@ def pulse_rows(clean: DataFrame, block: int | None = None) -> DataFrame:
                   "_run_last_pos", "_prev"))
 
 
+def pulse_table(clean: DataFrame, hz: float = SAMPLE_RATE_HZ) -> DataFrame:
+    """Every valve pulse of every run, numbered from 1, with its length, impulse, propellant and peak thrust.
+
+    Thrust follows the valve late, so a pulse owns all rows up to the next start. Pulses
+    without length (the valve opens on a run's last row) are left out.
+    """
+    marked = pulse_rows(clean).withColumn("start_at", F.when(F.col("_start"), F.col("pos")))
+    owned = carry_neighbours(marked, ["uid"], ["start_at"]).withColumn("owner", F.coalesce("start_at", "_start_at_prev"))
+    pulses = owned.where(F.col("owner").isNotNull()).groupBy("uid", "owner").agg(
+        F.max(F.when(F.col("_start"), F.col("timestamp"))).alias("start"),
+        (F.max("_dur") / F.lit(hz)).alias("duration"),
+        (F.sum("thrust") / F.lit(hz)).alias("impulse"), (F.sum("mfr") / F.lit(hz)).alias("propellant"),
+        F.max("thrust").alias("peak_thrust"))
+    numbered = row_index(pulses.where(F.col("duration") > 0), ["uid"], "owner", name="before")
+    return numbered.select("uid", (F.col("before") + 1).cast("long").alias("pulse"),
+                           "start", "duration", "impulse", "propellant", "peak_thrust")
+
+
 def active_stats(clean: DataFrame) -> DataFrame:
     """Thrust and mfr mean, sample std, min, max and exact median over ON rows, per run."""
     return _with_medians(clean.groupBy("uid").agg(*_active_aggs()), clean).select("uid", *ACTIVE_COLUMNS)

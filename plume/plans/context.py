@@ -43,7 +43,7 @@ def shared_stages(spark: SparkSession, data_dir: str) -> "Stages":
     stages of older inputs.
     """
     key = (id(spark), data_dir.rstrip("/"), input_signature(spark, data_dir), series.block_size(),
-           quantiles.SMALL_GROUP, quantiles.ACCURACY)
+           quantiles.ACCURACY)
     st = _SHARED.get(key)
     if st is None:
         st = _SHARED[key] = Stages(spark, data_dir)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.operators import (cleaning, evaluation, explore, features, models, sampling, selection,
-                             summary, tuning)
+                             summary, tuning, units)
 from plume.plans import pipelines
 from plume.plans.context import shared_stages
-from plume.session import work_path
+from plume.session import materialize, work_path
 from plume.sources import series_text, store, tables
 from plume.streaming import run_summaries
 
@@ -61,6 +61,14 @@ def read_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_text.read_series_files(lines)
 
 
+def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly delivered series files: status, line counts and run summary of each; failures are logged by status."""
+    report = materialize(pipelines.ingest_delivery(tables.load_table(spark, data_dir, "series_lines")))
+    for row in report.where("status != 'ok'").groupBy("status").count().collect():
+        logger.warning("%d delivered files are not used: %s", row["count"], row.status)
+    return report
+
+
 def assign_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train or test label of every registered run."""
     return tables.assign_split(shared_stages(spark, data_dir).runs)
@@ -158,6 +166,20 @@ def thrust_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.thrust_by_pressure(shared_stages(spark, data_dir).run_table)
 
 
+def pulse_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valve pulse with its length, impulse, propellant use and peak thrust."""
+    return summary.pulse_table(shared_stages(spark, data_dir).clean)
+
+
+def unit_usage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured propellant use, firing time and pulses of each unit before every run."""
+    st = shared_stages(spark, data_dir)
+    return units.unit_usage_history(st.runs, st.clean, summary.pulse_stats(st.clean))
+
+
+def unit_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thrust and flow lost over each unit's life at equal pressure."""
+    return units.unit_degradation(shared_stages(spark, data_dir).run_table)
 
 
 # ------------------------------------------------------------ features
@@ -374,6 +396,16 @@ def error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_percentiles(shared_stages(spark, data_dir).predictions)
 
 
+def error_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of the absolute test error with the number of rows behind them."""
+    return evaluation.error_percentiles_exact(shared_stages(spark, data_dir).predictions)
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores of each model with bootstrap intervals over runs."""
+    return evaluation.metric_intervals(shared_stages(spark, data_dir).predictions)
+
+
 def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled actual-versus-predicted points with a robust axis range."""
     return evaluation.prediction_scatter(shared_stages(spark, data_dir).predictions)
@@ -534,6 +566,14 @@ def resume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.resume_profile(spark, root)
 
 
+def rebuild_figure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figure tables rewritten from a stored run table (stored here first)."""
+    root = _root(spark, "figures")
+    st = shared_stages(spark, data_dir)
+    store.save_run_table(st.clean_register, st.run_table, root)
+    return pipelines.rebuild_figure_tables(spark, root)
+
+
 def refresh_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental run table: a first refresh builds it, a second finds nothing to redo."""
     root = _root(spark, "refresh")

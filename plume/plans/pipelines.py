@@ -15,18 +15,13 @@ from pyspark.sql import functions as F
 
 from plume.operators import cleaning, evaluation, explore, features, models, selection, summary, tuning
 from plume.plans.context import Stages, shared_stages
-from plume.sources import store, tables
+from plume.session import materialize
+from plume.sources import series_text, store, tables
 
 
-def profile_results(st: Stages, table: DataFrame) -> dict[str, DataFrame]:
-    """Every profiling result computed from one run table."""
-    outliers = cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
+def figure_tables(table: DataFrame) -> dict[str, DataFrame]:
+    """The tables behind the figures of a profile."""
     return {
-        "summary_stats": explore.summary_stats(table),
-        "correlation_matrix": explore.correlation_matrix(table),
-        "target_correlations": explore.target_correlations(table),
-        "data_quality": explore.data_quality(table),
-        "split_counts": explore.split_counts(table),
         "histogram": explore.histogram(table),
         "grouped_histogram": explore.grouped_histogram(table),
         "box_stats": explore.box_stats(table),
@@ -37,6 +32,19 @@ def profile_results(st: Stages, table: DataFrame) -> dict[str, DataFrame]:
         "anomaly_crosstab": explore.anomaly_crosstab(table),
         "anomalies_by_unit": explore.anomalies_by_unit(table),
         "top_anomaly_codes": explore.top_anomaly_codes(table),
+    }
+
+
+def profile_results(st: Stages, table: DataFrame) -> dict[str, DataFrame]:
+    """Every profiling result computed from one run table."""
+    outliers = cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
+    return {
+        "summary_stats": explore.summary_stats(table),
+        "correlation_matrix": explore.correlation_matrix(table),
+        "target_correlations": explore.target_correlations(table),
+        "data_quality": explore.data_quality(table),
+        "split_counts": explore.split_counts(table),
+        **figure_tables(table),
         "cleaning_report": cleaning.cleaning_report(st.runs, st.read, st.audit, st.clean, outliers,
                                                     run_bound=st.run_bound),
         "ingest_audit_counts": tables.audit_counts(st.audit),
@@ -74,6 +82,36 @@ def resume_profile(spark: SparkSession, root: str) -> DataFrame:
     return results["summary_stats"]
 
 
+def rebuild_figure_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the figure tables from the stored run table alone; name and rows of each.
+
+    Fails, and writes nothing, when no completed run table is stored.
+    """
+    return store.write_results(figure_tables(store.load_run_table(spark, root)), f"{root}/results")
+
+
+# ------------------------------------------------------------ deliveries
+
+def ingest_delivery(lines: DataFrame, clean_path: str | None = None) -> DataFrame:
+    """Check, clean and summarise newly delivered series files; one row per file.
+
+    ``lines`` holds the files' text. Each file is cleaned on its own as a run, registered or
+    not. Files that fail the check are reported by their status and do not affect the others.
+    With ``clean_path`` the cleaned samples are stored there, one folder per ``path``.
+    """
+    rows = materialize(series_text.read_series_files(lines))
+    files = tables.ordinal(series_text.check_files(lines, rows), ["path"], "file")
+    named = files.select("path", F.col("file").alias("uid"))
+    read = rows.where(F.col("bad_line").isNull()).drop("uid", "bad_line").join(named, "path").drop("path")
+    clean = cleaning.clean_samples(read, files.select(F.col("file").alias("uid"), "status"))
+    clean = materialize(clean)
+    if clean_path:
+        clean.join(named, "uid").drop("uid").write.mode("overwrite").partitionBy("path").parquet(clean_path)
+    features_ = summary.run_summary(clean).withColumnRenamed("uid", "file")
+    return files.join(features_, "file", "left").select(
+        "path", "uid", "split", "status", "n_lines", "n_bad_lines", *summary.SUMMARY_COLUMNS)
+
+
 # ------------------------------------------------------------ training
 
 DEFAULT_MODELS = ("ridge", "hist_gradient_boosting")

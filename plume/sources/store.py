@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -79,16 +80,24 @@ def _flat_for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Results are small tables, whose jobs are mostly latency: some are written side by side.
+WRITERS = 4
+
+
+def _write_csv(df: DataFrame, path: str) -> int:
+    """Write a header CSV folder and return its rows, counted on the way."""
+    seen = Observation()
+    (_flat_for_csv(df).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("header", True).csv(path))
+    return seen.get["rows"]
+
+
 def write_results(results: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each result as a header CSV folder named after it; report rows written per table."""
-    spark = None
-    report = []
-    for name, df in results.items():
-        spark = df.sparkSession
-        path = f"{root}/{name}"
-        _flat_for_csv(df).write.mode("overwrite").option("header", True).csv(path)
-        written = spark.read.option("header", True).csv(path).count()
-        report.append((name, written))
+    spark = next(iter(results.values())).sparkSession
+    with ThreadPoolExecutor(WRITERS) as pool:
+        rows = pool.map(lambda name: _write_csv(results[name], f"{root}/{name}"), results)
+        report = list(zip(results, rows))
     return spark.createDataFrame(report, "name string, rows bigint")
 
 

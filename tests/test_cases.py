@@ -216,11 +216,10 @@ def test_histogram_of_a_constant(spark):
     assert not math.isnan(h[0].mean)
 
 
-@pytest.mark.parametrize("small,acc", [(1_000_000, 1_000_000), (5, 50), (50, 20)])
-def test_exact_quantiles_against_numpy(spark, monkeypatch, small, acc):
+@pytest.mark.parametrize("acc", [10_000, 50, 20])
+def test_exact_quantiles_against_numpy(spark, monkeypatch, acc):
     import numpy as np
     from plume.operators import quantiles
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", small)
     monkeypatch.setattr(quantiles, "ACCURACY", acc)
     rng = np.random.default_rng(7)
     # A hot group with many tied values, a small group, a single value and nulls.

@@ -34,12 +34,10 @@ def test_results_do_not_depend_on_blocks(spark, monkeypatch, block, name):
     assert_matches_sql(getattr(jobs, name)(spark, d), d, name)
 
 
-# Exact quantiles: small sketch settings force every run through the bracket
-# path (counts below the bracket, ties at its ends, values inside it).
+# Exact quantiles: a coarse sketch gives wide brackets, with many values inside and ties at the ends.
 @pytest.mark.parametrize("name", ["active_stats", "iqr_outliers", "clean_samples"])
 def test_quantile_brackets_are_exact(spark, monkeypatch, name):
     from plume.operators import quantiles
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", 5)
     monkeypatch.setattr(quantiles, "ACCURACY", 50)
     d = data_dir("odd")
     assert_matches_sql(getattr(jobs, name)(spark, d), d, name)
