@@ -226,7 +226,7 @@ def box_stats(table: DataFrame, factor: float = WHISKER) -> DataFrame:
     lo = F.col("q1") - factor * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + factor * (F.col("q3") - F.col("q1"))
     q = q.withColumn("_lo", lo).withColumn("_hi", hi)
-    d = long.join(F.broadcast(q.select(*keys, "_lo", "_hi")), keys)
+    d = long.join(q.select(*keys, "_lo", "_hi"), keys)
     inside = (F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi"))
     w = d.groupBy(*keys).agg(F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
                              F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
@@ -321,6 +321,6 @@ def top_anomaly_codes(table: DataFrame, k: int = 10) -> DataFrame:
     counts = (table.where(F.col("anomaly_code") > 0)
               .groupBy(F.col("anomaly_code").cast("double").alias("anomaly_code"))
               .agg(F.count(F.lit(1)).cast("long").alias("runs")))
-    # One row per distinct code: a small table.
-    w = Window.orderBy(F.desc("runs"), "anomaly_code")
-    return counts.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
+    order = [F.desc("runs"), F.asc("anomaly_code")]
+    # Every task keeps its own top k, so the ranking sees k rows.
+    return counts.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))

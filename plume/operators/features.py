@@ -162,7 +162,7 @@ def acceptance_baseline(table: DataFrame, test_ids=ACCEPTANCE_TESTS) -> DataFram
                             F.lit(0.0)).alias(f"acceptance_{name}_trend")]
     per_unit = acc.groupBy("sn").agg(*aggs)
     cols = [f"acceptance_{n}_{s}" for n in ("thrust", "mfr") for s in ("mean", "std", "trend")]
-    return (table.select("uid", "sn").join(F.broadcast(per_unit), "sn", "left")
+    return (table.select("uid", "sn").join(per_unit, "sn", "left")
             .select("uid", "sn", *cols))
 
 

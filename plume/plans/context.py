@@ -50,6 +50,11 @@ def shared_stages(spark: SparkSession, data_dir: str) -> "Stages":
     return st
 
 
+def forget_stages() -> None:
+    """Let the next job of this session build its stages anew."""
+    _SHARED.clear()
+
+
 class Stages:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -68,7 +73,7 @@ class Stages:
     @cached_property
     def audit(self) -> DataFrame:
         # One row per registered run, used by several stages: stored once.
-        return materialize(tables.ingest_audit(self.runs, self.files, self.samples, run_bound=self.run_bound))
+        return materialize(tables.ingest_audit(self.runs, self.files, self.samples))
 
     @cached_property
     def usable(self) -> DataFrame:

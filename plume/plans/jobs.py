@@ -8,6 +8,7 @@ A data folder holds ``firing_runs.parquet`` (the run register),
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -502,7 +503,9 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     table = st.run_table
     outliers = cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
     study = selection.feature_selection_study(spark, st.selection)
+    started = time.perf_counter()
     ridge_tuning = tuning.tune_ridge(spark, st.matrix, st.runs, run_bound=st.run_bound)
+    tuning_seconds = time.perf_counter() - started
     results = {
         "summary_stats": explore.summary_stats(table),
         "correlation_matrix": explore.correlation_matrix(table),
@@ -511,7 +514,7 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
         "cleaning_report": cleaning.cleaning_report(st.runs, st.read, st.audit, st.clean, outliers,
                                                     run_bound=st.run_bound),
         "feature_selection_study": study,
-        "tuning_study": tuning.tuning_study(spark, ridge_tuning, 0.0, None),
+        "tuning_study": tuning.tuning_study(spark, ridge_tuning, tuning_seconds, None),
         "metrics_by_unit": evaluation.compare_models_by_unit(st.predictions, st.runs, run_bound=st.run_bound),
         "compare_models": compare_models(spark, data_dir),
     }

@@ -112,8 +112,7 @@ MAX_FIELDS = 6
 AUDIT_STATUSES = ["ok", "missing", "empty", "malformed"]
 
 
-def ingest_audit(runs: DataFrame, files: DataFrame, samples: DataFrame,
-                 run_bound: int | None = None) -> DataFrame:
+def ingest_audit(runs: DataFrame, files: DataFrame, samples: DataFrame) -> DataFrame:
     """Classify every registered run's series file as ok, missing, empty or malformed."""
     reg = distinct_runs(runs).select(
         "uid", "filename", split_of("sn").alias("split"))
@@ -123,8 +122,8 @@ def ingest_audit(runs: DataFrame, files: DataFrame, samples: DataFrame,
         F.count(F.lit(1)).alias("n_lines"),
         F.count("bad_line").alias("n_bad_lines"),
         F.max(F.size(F.split(F.coalesce("bad_line", F.lit("")), ",")) > MAX_FIELDS).alias("_long"))
-    out = (attach(reg, listed, "expected_path", "left", run_bound=run_bound)
-           .join(line_stats, "uid", "left"))
+    # The listing may hold many more files than runs, so the planner chooses the join.
+    out = reg.join(listed, "expected_path", "left").join(line_stats, "uid", "left")
     n_lines = F.coalesce("n_lines", F.lit(0)).cast("long")
     status = (F.when(F.col("_listed").isNull(), "missing")
               .when(n_lines == 0, "empty")
