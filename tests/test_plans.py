@@ -58,3 +58,17 @@ def test_linear_importance_is_scaled_coefficient(spark):
     for f, s in scale.items():
         assert imp[("ridge", f)].importance == pytest.approx(abs(coef[f]) * s, rel=1e-9, abs=1e-12)
     assert sorted(r.rank for r in imp.values()) == list(range(1, len(scale) + 1))
+
+
+def test_quantiles_aggregate_before_the_shuffle(spark):
+    """No task needs a whole group: an exchange lies between the join and the final aggregation."""
+    from plume.operators.quantiles import exact_quantiles
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(100).selectExpr("id % 3 AS g", "id * 1.0D AS v")
+        plan = plan_of(exact_quantiles(df, ["g"], "v", [0.5], ["median"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above = plan[:plan.index("SortMergeJoin")]
+    assert "Exchange hashpartitioning(g" in above and "partial_collect_list" in above[above.index("Exchange"):]
