@@ -33,7 +33,9 @@ BUCKET_ROWS = 50_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every ``width`` consecutive values."""
+    """Minimum of every ``width`` consecutive values; none when there are fewer."""
+    if len(values) < width:
+        return values[:0]
     low, have = values, 1
     while have < width:
         step = min(have, width - have)

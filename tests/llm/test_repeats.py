@@ -67,6 +67,13 @@ def test_equals_plain_search(spark, rows, bucket_rows):
             assert " ".join(WORD.findall(r.kept_text)) == kept[r.doc_id]
 
 
+def test_short_documents_alone_in_a_partition(spark):
+    rows = [(n, " ".join(f"w{i}" for i in range(n))) for n in range(1, 61)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    got = find_repeats(docs, window=50).collect()
+    assert sorted(tuple(r) for r in got) == [w[:4] for w in plain(rows, 50)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_repeats(docs).count() == 0
