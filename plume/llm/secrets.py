@@ -53,6 +53,7 @@ def _lengths(text: Column, rule: Rule, rank: int, todo: Column) -> Column:
 def scan_contents(contents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Ledger entries of (blob, todo, text): the findings of the rules named in todo, ordered by start.
 
+    A blob may have one row only.
     Positions count code points from 0; end is exclusive. A rule's matches do not overlap.
     """
     lengths = F.array(*[_lengths(F.col("text"), rule, i, F.col("todo")) for i, rule in enumerate(rules)])
@@ -81,14 +82,12 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     known = spark.read.schema(ENTRY).parquet(ledger) if path_exists(spark, ledger) else spark.createDataFrame([], ENTRY)
     names = F.array(*[F.lit(r.name) for r in rules])
     seen = (known.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("seen")))
-    # one path stands for all that hold the same content
-    todo = (addressed.groupBy("blob").agg(F.min("path").alias("path")).join(seen, "blob", "left")
-            .select("blob", "path", F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("todo"))
+    # one text stands for all rows with the same content
+    texts = versions.select(F.unhex(F.sha2("text", 256)).alias("blob"), "text").dropDuplicates(["blob"])
+    todo = (texts.join(seen, "blob", "left")
+            .select("blob", F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("todo"), "text")
             .where(F.size("todo") > 0))
-    texts = (versions.withColumnRenamed("path", "held_by")
-             .join(todo, F.col("held_by").eqNullSafe(F.col("path")))
-             .where(F.unhex(F.sha2("text", 256)) == F.col("blob")).select("blob", "todo", "text"))
-    scan_contents(texts, rules).write.mode("append").parquet(ledger)
+    scan_contents(todo, rules).write.mode("append").parquet(ledger)
 
     current = F.array(*[F.struct(F.lit(r.name).alias("name"), F.lit(r.kind).alias("kind")) for r in rules])
     entries = spark.read.schema(ENTRY).parquet(ledger).where(F.size("findings") > 0)

@@ -52,6 +52,13 @@ def test_only_unseen_contents_are_scanned(spark, scratch):
     assert sorted(len(r.findings) for r in got.collect()) == [0, 0, 1, 1]
 
 
+def test_repeated_rows_give_the_same_findings(spark, scratch):
+    text = "token=abcdefg and secret: hijklmnop."  # made-up secrets
+    df = spark.createDataFrame([("a", text), ("a", text), (None, text), (None, text)], "path string, content string")
+    got = scan_versions(df, f"{scratch}/ledger").select(describe()).collect()
+    assert [r[0] for r in got] == [plain(text)] * 4 and plain(text).count("assign") == 2
+
+
 def test_redacted_text_keeps_the_rest(spark, scratch):
     df = spark.createDataFrame([(1, "é token='abcdefg' x " + "0a" * 12 + "!"), (2, "clean"), (3, "secret=" + "ab" * 12)],
                                "path long, content string")
