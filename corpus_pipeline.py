@@ -49,8 +49,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Put a mark in place of each password, key or token."""
     versions = docs.select(F.col("doc_id").alias("path"), F.col("text").alias("content"))
     found = (secrets.scan_versions(versions, work_path(spark, "secret-ledger", fresh=True)).where(F.size("findings") > 0)
-             .select(F.col("path").alias("doc_id"), "findings").dropDuplicates(["doc_id"]))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left").drop(found["doc_id"])
+             .dropDuplicates(["path", "blob"]))
+    # several texts may have one doc_id or none, so findings belong to a text by its digest
+    same = F.col("doc_id").eqNullSafe(F.col("path")) & (F.unhex(F.sha2("text", 256)) == F.col("blob"))
+    joined = docs.join(found, same, "left")
     masked = joined.withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(secrets.redact("text", "findings")))
     return _with_text(masked, docs.columns)
 

@@ -37,6 +37,13 @@ def test_each_decision_takes_effect(spark, scratch):
     assert "not0real0one" not in text[303] and text[303].startswith("Clean words") and text[1] == texts[1]
 
 
+def test_secrets_are_masked_without_doc_id(spark):
+    texts = ["A house. token=abcdefg is here.", "secret: hijklmnop opens the green door.", "Nothing but a small river runs here."]  # made-up secrets
+    docs = spark.createDataFrame([(None, t, "en", "s", len(t)) for t in texts + texts[:1]], COLUMNS)
+    got = sorted(r.text for r in corpus_pipeline.mask_secrets(spark, docs, "").collect())
+    assert got == sorted(["A house. [SECRET] is here."] * 2 + ["[SECRET] opens the green door.", texts[2]])
+
+
 def test_runs_over_a_folder(spark, scratch):
     spark.createDataFrame([(1, "A small house.", "en", "s", 14)], COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() > 0
