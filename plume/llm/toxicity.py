@@ -23,7 +23,7 @@ HASHED = 1 << 18
 FEATURES = len(BEGINNINGS) * HASHED
 
 # The model learns from at most this many documents of each label, those with the
-# smallest hashed ids, and this much text in all.
+# smallest hashed ids, and this much text in all. Of more text, the longest ones are left out.
 TRAIN_DOCUMENTS = 1_000
 TRAIN_BYTES = 8 << 20
 ROUNDS = 25
@@ -169,7 +169,11 @@ def training_texts(docs: DataFrame, labels: DataFrame, size: int = TRAIN_DOCUMEN
               .where(F.col("_place") <= size))
     # at most ``size`` ids of each label, so the texts need not be shuffled
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    rows = (rows.withColumn("_sum", F.sum(F.octet_length("text")).over(Window.orderBy("_place", "toxic", "doc_id")))
+    rows = rows.withColumn("_size", F.octet_length("text").cast("long"))
+    # each label has half of the room for its shortest texts; what is left goes to the shortest of the others
+    share = F.sum("_size").over(Window.partitionBy("toxic").orderBy("_size", "doc_id"))
+    rows = (rows.withColumn("_more", share > TRAIN_BYTES // 2)
+            .withColumn("_sum", F.sum("_size").over(Window.orderBy("_more", "_size", "doc_id")))
             .where(F.col("_sum") <= TRAIN_BYTES).select("text", "toxic").toArrow().combine_chunks())
     if not rows.num_rows:
         return pa.array([], pa.string()), np.empty(0, int)

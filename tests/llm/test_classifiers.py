@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from plume.llm.quality import score_quality
-from plume.llm.toxicity import FEATURES, Chain, fit_chain, score_toxicity, training_texts
+from plume.llm.toxicity import FEATURES, TRAIN_BYTES, Chain, fit_chain, score_toxicity, training_texts
 
 PLAIN = ["the", "house", "river", "of", "small", "walks", "and", "green", "slowly", "a", "über", "près"]
 
@@ -58,6 +60,17 @@ def test_toxic_spans(spark):
     assert {"grobnik", "zzork"} <= found
 
 
+def test_long_texts_leave_room_for_the_others(spark):
+    labels = spark.range(60).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    first, second, third = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id")).limit(3).collect()]
+    size = (F.when(F.col("doc_id") == first, TRAIN_BYTES + 1).when(F.col("doc_id") == second, TRAIN_BYTES * 3 // 4)
+            .when(F.col("doc_id") == third, TRAIN_BYTES * 2 // 3).otherwise(100))
+    docs = labels.select("doc_id", F.rpad(F.lit("a"), size, " b").alias("text"))
+    texts, label = training_texts(docs, labels)
+    assert sorted(map(len, texts.to_pylist())) == [100] * 57 + [TRAIN_BYTES * 2 // 3]
+    assert len(label) == 58 and min(label.sum(), (1 - label).sum()) >= 27
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     chain = fit_chain(*training_texts(docs, spark.createDataFrame([], "doc_id long, toxic int")))
