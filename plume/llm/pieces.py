@@ -2,7 +2,8 @@
 
 The best path through a text is found from left to right. Only the last positions that a piece can
 still reach back to are open; as soon as the best paths to all of them run through one boundary,
-the ids before it are final and leave the window. Memory depends on the longest piece, not on the text.
+the ids before it are final and leave the window. Memory depends on the longest piece, not on the text,
+but where a text repeats one pattern, so that several paths run side by side until it ends.
 """
 
 from __future__ import annotations
@@ -91,6 +92,7 @@ class PieceModel:
         longest, find = self.longest, self.table.get
         text, done = "", 0  # the window, and how many of its positions have been stepped on from
         score, back = [0.0], [0]  # by position: of the best path to it, and where its last piece begins
+        enough = 4 * longest  # positions in the window before paths are compared
         for part in chain(parts, [None]):
             if part is not None:
                 text += part
@@ -109,7 +111,7 @@ class PieceModel:
                 if here + self.penalty > score[begin + 1] and text[begin] not in self.pieces:
                     score[begin + 1], back[begin + 1] = here + self.penalty, begin
             done = stop
-            if done >= 4 * longest:
+            if done >= enough:
                 open_ = {i for i in range(done, size + 1) if score[i] > -math.inf}
                 while len(open_) > 1:  # step back from the last one until all paths have met
                     last = max(open_)
@@ -120,6 +122,7 @@ class PieceModel:
                     yield from self._path(text, back, met)
                     text, score, done = text[met:], score[met:], done - met
                     back = [max(b - met, 0) for b in back[met:]]
+                enough = max(4 * longest, 2 * len(text))  # keeps the work in proportion where paths do not meet
         yield from self._path(text, back, len(text))
 
     def _path(self, text: str, back: list[int], end: int) -> list[int]:
@@ -133,7 +136,9 @@ class PieceModel:
 
     def code(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the units, and how many each has."""
-        coded = [list(self.stream([u.replace(SPACE, _OWN_SPACE).replace(" ", SPACE)])) for u in units]
+        size = 4 * self.longest
+        coded = [list(self.stream(u[at:at + size].replace(SPACE, _OWN_SPACE).replace(" ", SPACE) for at in range(0, len(u), size)))
+                 for u in units]
         return np.array([i for ids in coded for i in ids], np.uint32), np.array([len(ids) for ids in coded], np.int64)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

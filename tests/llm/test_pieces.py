@@ -47,6 +47,17 @@ def test_ids_leave_the_window_early():
     assert read <= 5 * model.longest
 
 
+def test_long_units_pass_through_a_short_window(monkeypatch):
+    model = PieceModel(default_model())
+    rng = random.Random(4)
+    unit = "".join(rng.choice(["e", "n", "the", "ing", "s", "日"]) for _ in range(20_000))
+    want, sizes, path = list(model.stream([unit])), [], model._path
+    monkeypatch.setattr(model, "_path", lambda text, back, end: sizes.append(len(text)) or path(text, back, end))
+    ids, count = model.code([unit])
+    assert ids.tolist() == want and count.tolist() == [len(want)]
+    assert max(sizes) <= 12 * model.longest
+
+
 def test_round_trip(spark):
     rng = random.Random(9)
     texts = TEXTS + ["".join(rng.choice(["ab", " ", "  ", "\n", "é", ".", "Th", SPACE]) for _ in range(rng.randrange(60))) for _ in range(200)]
