@@ -2,23 +2,33 @@
 
 Each stage takes (spark, docs, data_dir), where docs has the columns of the documents table, and is
 written as Parquet before the next one reads it. All but the last return those columns again.
-Rows without doc_id pass the filters, and rows that repeat a doc_id stay or go together.
+Rows without doc_id are each judged as a document of their own; rows that repeat a doc_id stay or go together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.llm import near_duplicates, packing, quality, repeats, secrets
 from plume.llm.tokens import default_tokenizer
-from plume.session import work_path
+from plume.session import materialize, work_path
 from plume.sources.tables import load_table
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that were not judged with ``kept`` false."""
-    return docs.join(judged.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+# Rows without doc_id are numbered from here, so that of two copies the one with a doc_id stays.
+FIRST_KEY = 1 << 62
+
+
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` does not give ``kept`` false."""
+    # stored, so that each row has the same number whenever it is read
+    loose = materialize(docs.where("doc_id is null").withColumn("_key", F.monotonically_increasing_id() + FIRST_KEY))
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("long")).unionByName(loose)
+    judged = judge(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    return keyed.join(judged.where(~F.col("kept")).select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -30,12 +40,12 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out texts that the quality classifier rejects."""
-    return _without(docs, quality.score_quality(docs))
+    return _without(docs, quality.score_quality)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs))
+    return _without(docs, near_duplicates.near_duplicates)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -37,6 +37,19 @@ def test_each_decision_takes_effect(spark, scratch):
     assert "not0real0one" not in text[303] and text[303].startswith("Clean words") and text[1] == texts[1]
 
 
+def test_documents_without_doc_id_are_judged(spark):
+    rng = random.Random(5)
+    texts = [" ".join(sentence(rng, 12) for _ in range(8)) for _ in range(300)]
+    junk = [t.upper().replace(" ", "!! ") for t in texts[:30]]
+    rows = [(i if i % 2 else None, t) for i, t in enumerate(junk + texts[30:])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], COLUMNS)
+    assert sorted(r.text for r in corpus_pipeline.drop_junk(spark, docs, "").collect()) == sorted(texts[30:])
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[0] + " more"), (7, texts[1]), (None, texts[1]), (None, texts[2]), (None, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], COLUMNS)
+    got = [(r.doc_id, (r.text or "").removesuffix(" more")) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(None, texts[0]), (7, texts[1]), (None, texts[2]), *[(None, "")] * 3], key=str)
+
+
 def test_secrets_are_masked_without_doc_id(spark):
     texts = ["A house. token=abcdefg is here.", "secret: hijklmnop opens the green door.", "Nothing but a small river runs here."]  # made-up secrets
     docs = spark.createDataFrame([(None, t, "en", "s", len(t)) for t in texts + texts[:1]], COLUMNS)
