@@ -1,8 +1,8 @@
 """Corpus jobs over a data folder: each takes (spark, data_dir) and returns a DataFrame.
 
 The folder holds ``documents.parquet`` (doc_id, text), ``embeddings.parquet``
-(vec_id, embedding, label), ``pages.parquet`` (page_id, url, html) and
-``labels.parquet`` (doc_id, quality, toxic).
+(vec_id, embedding, label), ``pages.parquet`` (page_id, url, html),
+``labels.parquet`` (doc_id, quality, toxic) and ``benchmark.parquet`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.llm import near_duplicates as near
-from plume.llm import exact_search, near_vectors, packing, pieces, quality, repeats, secrets, toxicity
+from plume.llm import exact_search, leaks, near_vectors, packing, pieces, quality, repeats, secrets, toxicity
 from plume.llm.tokens import default_tokenizer
 from plume.session import work_path
 from plume.sources.tables import load_table
@@ -71,3 +71,11 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good text, and whether it is kept."""
     return quality.score_quality(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document quote passages of ten words from benchmark items, and which items."""
+    found = leaks.find_leaks(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "spans")
