@@ -30,7 +30,9 @@ BLOCKS = "array<struct<first: int, width: int, words: array<string>>>"
 
 def _words(text: str) -> Column:
     """Words of the text with A-Z as a-z; none for null."""
-    found = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(f"[^{BETWEEN}]+"), F.lit(0))
+    # lower() is faster, but changes letters beyond ASCII too
+    folded = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    found = F.array_remove(F.split(folded, f"[{BETWEEN}]+"), "")
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -56,7 +58,7 @@ def _test_windows(benchmark: DataFrame, window: int) -> DataFrame:
     words = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words("text").alias("words"))
     width = F.least(F.size("words"), F.lit(window))
     every = F.transform(F.sequence(F.lit(1), F.size("words") - width + 1), lambda at: F.slice("words", at, width))
-    return (words.where(F.size("words") > 0).select("item_id", width.alias("width"), F.explode(every).alias("words"))
+    return (words.where(F.size("words") > 0).select("item_id", width.alias("width"), F.explode_outer(every).alias("words"))
             .groupBy("width", "words").agg(F.collect_set("item_id").alias("items")))
 
 
@@ -65,7 +67,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     tests = materialize(_test_windows(benchmark, window))
     width, words = F.col("width"), F.col("words")
     shared = F.transform(F.sequence(F.lit(0), _step(width) - 1), lambda at: _shared(words, width, at))
-    grams = materialize(tests.select(F.explode(shared).alias("gram")).distinct())
+    grams = materialize(tests.select(F.explode_outer(shared).alias("gram")).distinct())
     if grams.count() <= BROADCAST_GRAMS:
         grams, tests = F.broadcast(grams), F.broadcast(tests)
     widths = [r[0] for r in tests.select("width").distinct().collect()]
@@ -75,7 +77,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     itself = F.array(F.struct(F.lit(-1).alias("first"), F.lit(0).alias("width"),
                               F.array(F.col("text_key").cast("string")).alias("words")))
     blocks = texts.select("doc_id", "text_key", F.size("words").alias("n_words"),
-                          F.explode(F.concat(itself, *[_blocks(words, F.lit(w)) for w in widths])).alias("b"))
+                          F.concat(itself, *[_blocks(words, F.lit(w)) for w in widths]).alias("blocks"))
+    # explode() would first test the size of the array, and split the text again for each of its blocks
+    blocks = blocks.select("doc_id", "text_key", "n_words", F.explode_outer("blocks").alias("b"))
     blocks = blocks.select("doc_id", "text_key", "n_words", "b.*")
     key = F.when(width > 0, _shared(words, width, _step(width) - 1)).otherwise(F.col("text_key"))
     met = blocks.join(grams, key == F.col("gram"), "left").where("width = 0 or gram is not null")
@@ -83,7 +87,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     places = F.sequence(F.lit(0), F.greatest(F.least(_step(width), F.size(words) - width + 1) - 1, F.lit(0)))
     inside = F.transform(places, lambda at: F.struct(
         (F.col("first") + at).alias("first"), F.slice(words, at + 1, F.greatest(width, F.lit(1))).alias("words")))
-    windows = met.select("doc_id", "text_key", "n_words", "width", F.explode(inside).alias("w"))
+    windows = met.select("doc_id", "text_key", "n_words", "width", F.explode_outer(inside).alias("w"))
     hits = (windows.select("doc_id", "text_key", "n_words", "width", "w.*").join(tests, ["width", "words"], "left")
             .where("width = 0 or items is not null").withColumn("after", F.col("first") + width))
 
@@ -118,13 +122,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
             .select("doc_id", "n_words", "n_hit", "spans", "items"))
 
 
-def _cut(text: Column, spans: Column) -> Column:
-    """The text without the words of the spans and what follows each of them up to the next word."""
-    pieces = F.regexp_extract_all(text, F.lit(f"[^{BETWEEN}]+[{BETWEEN}]*"), F.lit(0))
-    begins = F.concat(F.array(F.lit(0)), spans["after"])
-    ends = F.concat(spans["first"], F.array(F.size(pieces)))
-    kept = F.zip_with(begins, ends, lambda begin, end: F.array_join(F.slice(pieces, begin + 1, end - begin), ""))
-    return F.concat(F.regexp_extract(text, f"^[{BETWEEN}]*", 0), F.array_join(kept, ""))
+def _parts(text: Column) -> Column:
+    """The text cut before each word."""
+    return F.split(text, f"(?<=[{BETWEEN}])(?=[^{BETWEEN}])")
+
+
+def _gaps(text: Column, spans: Column) -> Column:
+    """The stretches of parts that lie between the spans."""
+    before = F.when(text.rlike(f"^[{BETWEEN}]"), 1).otherwise(0)
+    begins = F.concat(F.array(F.lit(0)), F.transform(spans["after"], lambda x: x + before))
+    ends = F.concat(F.transform(spans["first"], lambda x: x + before), F.array(F.lit(2**31 - 1)))
+    return F.arrays_zip(begins.alias("begin"), ends.alias("end"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, most_hit: float = 0.5) -> DataFrame:
@@ -139,5 +147,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, mo
                        F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"))
     kept = rows.join(found, "key", "left").where(F.col("n_hit").isNull() | (F.col("n_hit") <= most_hit * F.col("n_words")))
     text = F.col("row")["text"]
-    cut = F.when(F.col("n_hit").isNull(), text).otherwise(_cut(text, F.col("spans")))
-    return kept.select(*[cut.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    parted = kept.select("row", F.when(F.col("n_hit") > 0, _parts(text)).alias("parts"), _gaps(text, F.col("spans")).alias("gaps"))
+    rest = F.transform("gaps", lambda g: F.array_join(F.slice("parts", g["begin"] + 1, g["end"] - g["begin"]), ""))
+    cut = F.when(F.col("parts").isNull(), text).otherwise(F.array_join(rest, ""))
+    return parted.select(*[cut.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
