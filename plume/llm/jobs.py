@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.llm import near_duplicates as near
-from plume.llm import exact_search, leaks, near_vectors, packing, pieces, quality, repeats, secrets, toxicity
+from plume.llm import exact_search, leaks, near_vectors, packing, phrases, pieces, quality, repeats, secrets, toxicity
 from plume.llm.tokens import default_tokenizer
 from plume.session import work_path
 from plume.sources.tables import load_table
@@ -79,3 +79,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that exceed chance most, of those that occur 100 times or more."""
+    return phrases.collocations(load_table(spark, data_dir, "documents"))

@@ -69,10 +69,10 @@ class Words:
     ``offsets[i]:offsets[i + 1]`` are the words of text i; ``start`` and ``end``
     are positions in ``data``. A null text has no words. With ``fold`` the
     letters A-Z count as a-z in fingerprints; with ``plain`` the other ASCII signs
-    part words too, but for digits.
+    part words too, but for digits. ``between`` tells for each byte whether it parts words, if other ones do.
     """
 
-    def __init__(self, texts: pa.Array, fold: bool = False, plain: bool = False):
+    def __init__(self, texts: pa.Array, fold: bool = False, plain: bool = False, between: np.ndarray | None = None):
         texts = texts.cast(pa.large_string()).fill_null("")
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
@@ -80,12 +80,12 @@ class Words:
         bounds = bounds - bounds[0]
         self.bounds = bounds
         n = len(self.data)
-        self._find(bounds, n, plain)
+        self._find(bounds, n, between if between is not None else _SIGN if plain else _SPACE)
         self._table = _FOLDED if fold else _BYTE
 
-    def _find(self, bounds: np.ndarray, n: int, plain: bool) -> None:
+    def _find(self, bounds: np.ndarray, n: int, between: np.ndarray) -> None:
         inside = np.zeros(n + 1, bool)
-        np.logical_not((_SIGN if plain else _SPACE)[self.data], out=inside[:n])
+        np.logical_not(between[self.data], out=inside[:n])
         first = inside[:n].copy()
         first[1:] &= ~inside[:n - 1]
         cuts = bounds[:-1][bounds[:-1] < n]
