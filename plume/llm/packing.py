@@ -40,11 +40,13 @@ class Packer:
         self.levels = np.zeros(length + 1, np.int64)
         self.open: dict[int, list[list]] = {}
         self.rows: list[tuple] = []
+        self.ids: list[np.ndarray] = []
 
     def _close(self, pieces: list) -> None:
         offset = 0
         for doc, start, total, ids in pieces:
             self.rows.append((doc, start, len(ids), zlib.crc32(ids.tobytes()), total, self.next_id, offset))
+            self.ids.append(ids)
             offset += len(ids)
         self.next_id += 1
 
@@ -92,15 +94,21 @@ class Packer:
                     self._close(held)
                     held = []
 
-    def taken(self) -> pa.RecordBatch:
-        columns = list(zip(*self.rows)) or [[]] * len(COLUMNS)
-        self.rows = []
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], COLUMNS)
+    def taken(self, with_ids: bool) -> pa.RecordBatch:
+        columns = [pa.array(c, pa.int64()) for c in list(zip(*self.rows)) or [[]] * len(COLUMNS)]
+        if with_ids:
+            ends = np.cumsum([0] + [len(ids) for ids in self.ids]).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(ends, np.concatenate(self.ids or [np.empty(0, "<u4")]).astype(np.int32)))
+        self.rows, self.ids = [], []
+        return pa.record_batch(columns, [*COLUMNS, "ids"][:len(columns)])
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = END_ID,
+         with_ids: bool = False) -> DataFrame:
     """One row per piece of a document: where it starts in the document's ids and in its sequence.
 
+    With ``with_ids`` each row ends in the token ids of its piece.
+
     Each document's ids, then ``end_id``, lie in exactly one piece each. Pieces of a sequence follow one
     another from offset 0; sequence ids are unique but have gaps. A null text
     counts as empty. Only doc_id (which may be null or repeat) and text are read.
@@ -112,7 +120,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
             ids, bounds = encode(batch.column("text"))
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
                 packer.add(doc, np.append(ids[a:b], np.uint32(end_id)).astype("<u4"))
-            yield packer.taken()
+            yield packer.taken(with_ids)
         packer.finish()
-        yield packer.taken()
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SCHEMA)
+        yield packer.taken(with_ids)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, SCHEMA + ", ids array<int>" * with_ids)

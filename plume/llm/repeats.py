@@ -27,9 +27,12 @@ from plume.session import materialize
 WINDOW = 50
 MINIMISER_WORDS = 8
 
-# Strings that one bucket sorts in one task. The windows of larger buckets are
+# Words of the strings that one bucket sorts in one task. The windows of larger buckets are
 # told apart by their text and aggregated one by one.
-BUCKET_ROWS = 50_000
+BUCKET_WORDS = 700_000
+
+# Packed text sorted at once, unless one bucket has more. The arrays of words and windows take many times as much.
+SORT_BYTES = 1 << 20
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,13 +67,14 @@ def _profile(window: int):
     def run(batches):
         for batch in slices(batches):
             words = Words(batch.column("text"))
-            text, _, _, bucket = _super_kmers(words, window)
+            text, first, after, bucket = _super_kmers(words, window)
             joined, at = words.joined()
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(np.diff(words.offsets), pa.int64()),
                 pa.array([hashlib.sha256(joined[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:])], pa.string()),
-                pa.ListArray.from_arrays(cuts, bucket)], ["doc_id", "n_words", "sha256", "buckets"])
+                pa.ListArray.from_arrays(cuts, bucket), pa.ListArray.from_arrays(cuts, (after - first + window - 1).astype(np.int32))],
+                ["doc_id", "n_words", "sha256", "buckets", "sizes"])
     return run
 
 
@@ -123,7 +127,7 @@ def _window_groups(values: np.ndarray, starts: np.ndarray, window: int) -> tuple
 
 def _sort_buckets(window: int):
     def run(batches):
-        for table in whole_groups(batches, "bucket"):
+        for table in whole_groups(batches, "bucket", SORT_BYTES):
             table = table.combine_chunks()
             words = Words(table.column("packed").chunk(0))
             docs, offset = table.column("doc_id").to_numpy(), table.column("first").to_numpy()
@@ -172,7 +176,7 @@ def _cut(with_text: bool):
     return run
 
 
-def find_repeats(docs: DataFrame, window: int = WINDOW, bucket_rows: int = BUCKET_ROWS,
+def find_repeats(docs: DataFrame, window: int = WINDOW, bucket_words: int = BUCKET_WORDS,
                  with_text: bool = False) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and kept_sha256, the digest of the kept
     words joined by one space; ``with_text`` adds kept_text, null where nothing was removed.
@@ -184,12 +188,13 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, bucket_rows: int = BUCKE
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profile = materialize(docs.mapInArrow(
-        _profile(window), "doc_id long, n_words long, sha256 string, buckets array<long>"))
-    seen = profile.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode("buckets").alias("bucket"))
+        _profile(window), "doc_id long, n_words long, sha256 string, buckets array<long>, sizes array<int>"))
+    seen = profile.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode(F.arrays_zip("buckets", "sizes")).alias("s"))
+    seen = seen.select("doc_id", F.col("s.buckets").alias("bucket"), F.col("s.sizes").alias("size"))
     shared = (seen.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                         F.count("*").alias("n"))
-              .where("low < high").select("bucket", (F.col("n") > bucket_rows).alias("large")))
-    wanted = (seen.join(shared, "bucket").groupBy("doc_id")
+                                         F.sum("size").alias("words"))
+              .where("low < high").select("bucket", (F.col("words") > bucket_words).alias("large")))
+    wanted = (seen.select("doc_id", "bucket").join(shared, "bucket").groupBy("doc_id")
               .agg(F.collect_set(F.when(~F.col("large"), F.col("bucket"))).alias("small"),
                    F.collect_set(F.when(F.col("large"), F.col("bucket"))).alias("large")))
     texts = materialize(docs.join(wanted, "doc_id"))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 # Text bytes handled at once: every temporary array stays below 8 times this,
 # except for a single longer text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -53,13 +53,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _running_sums(values: np.ndarray, base: int) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... values times powers of the base, with few arrays at once."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.multiply(values, _powers(base, len(values)), out=total[1:])
+    return np.cumsum(total, out=total)
+
+
 def rolling(values: np.ndarray, width: int, base: int = _BASE) -> np.ndarray:
     """Order-sensitive 64-bit sums of every ``width`` consecutive values."""
     n = len(values) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(base, len(values)), out=total[1:])
+    total = _running_sums(values, base)
     return (total[width:] - total[:-width]) * _powers(pow(base, -1, 2**64), n)
 
 
@@ -103,8 +109,7 @@ class Words:
     def beginnings(self, *sizes: int | None) -> list[np.ndarray]:
         """Fingerprints of the first ``size`` bytes of each word, for each size; None is the whole word."""
         n = len(self.data)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(self._table[self.data] * _powers(_BASE, n), out=total[1:])
+        total = _running_sums(self._table[self.data], _BASE)
         back = _powers(pow(_BASE, -1, 2**64), n)[self.start]
         ends = [self.end if size is None else np.minimum(self.start + size, self.end) for size in sizes]
         return [mix((total[end] - total[self.start]) * back) for end in ends]

@@ -1,6 +1,10 @@
 """The pipeline over made-up documents: what goes, what stays and what changes."""
 
 import random
+import zlib
+
+import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_classifiers import sentence
@@ -57,6 +61,24 @@ def test_secrets_are_masked_without_doc_id(spark):
     assert got == sorted(["A house. [SECRET] is here."] * 2 + ["[SECRET] opens the green door.", texts[2]])
 
 
+def test_further_columns_may_have_any_name(spark, scratch):
+    extra = ["_key", "key", "row", "kept_text", "path", "blob", "findings", "kept", "digest", "a.b"]
+    rng = random.Random(6)
+    texts = [" ".join(sentence(rng, 12) for _ in range(8)) for _ in range(60)]
+    texts[5] += " token=abcdefg"  # a made-up secret
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], COLUMNS)
+    docs = docs.select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in extra])
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, "").write.parquet(f"{scratch}/{n}")
+        after = spark.read.parquet(f"{scratch}/{n}")
+        assert after.columns == docs.columns
+        docs = after
+    rows = docs.collect()
+    assert len(rows) == 60 and all(r[c] == f"{c}{r.doc_id}" for r in rows for c in extra)
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    assert all(len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in pieces)
+
+
 def test_runs_over_a_folder(spark, scratch):
     spark.createDataFrame([(1, "A small house.", "en", "s", 14)], COLUMNS).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() > 0

@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import subprocess
+import sys
 
 import pytest
 
@@ -52,10 +54,10 @@ def rows():
     return rows
 
 
-@pytest.mark.parametrize("bucket_rows", [50_000, 3])
-def test_equals_plain_search(spark, rows, bucket_rows):
+@pytest.mark.parametrize("bucket_words", [700_000, 40])
+def test_equals_plain_search(spark, rows, bucket_words):
     docs = spark.createDataFrame([(d, t, 1, "x") for d, t in rows], "doc_id long, text string, first int, bucket string")
-    got = find_repeats(docs.repartition(5), window=12, bucket_rows=bucket_rows, with_text=True).collect()
+    got = find_repeats(docs.repartition(5), window=12, bucket_words=bucket_words, with_text=True).collect()
     want = plain(rows, 12)
     key = lambda r: (r[0] is None, r[0] or 0)
     assert sorted([tuple(r)[:4] for r in got], key=key) == sorted([w[:4] for w in want], key=key)
@@ -74,6 +76,27 @@ def test_short_documents_alone_in_a_partition(spark):
     assert sorted(tuple(r) for r in got) == [w[:4] for w in plain(rows, 50)]
 
 
+def test_sorting_takes_little_memory():
+    """Forty MB of packed strings in many buckets, sorted in a process of its own."""
+    code = """
+import numpy as np, pyarrow as pa
+from plume.llm.repeats import _sort_buckets
+def batches():
+    for n in range(40):
+        text = " ".join(f"w{(i * i + n) % 977}" for i in range(75))
+        k = 1_000_000 // len(text)
+        yield pa.record_batch([pa.array(np.sort(np.arange(k) % 50) + 50 * n), pa.array(np.arange(k)), pa.array(np.zeros(k, int)), pa.array([text] * k)],
+                              ["bucket", "doc_id", "first", "packed"])
+def most():
+    return int(next(l.split()[1] for l in open("/proc/self/status") if l.startswith("VmHWM"))) / 1024
+before = most()
+assert sum(b.num_rows for b in _sort_buckets(50)(batches())) > 1000
+print(most() - before)
+"""
+    grown = float(subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout)
+    assert grown < 150
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_repeats(docs).count() == 0
