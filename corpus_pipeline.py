@@ -3,13 +3,14 @@
 Each stage takes (spark, docs, data_dir), where docs has the columns of the documents table, and is
 written as Parquet before the next one reads it. All but the last return those columns again.
 Rows without doc_id are each judged as a document of their own; rows that repeat a doc_id stay or go together.
+Further columns may have any name; they stay as they are until the last stage, which returns the pieces of its sequences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.llm import near_duplicates, packing, quality, repeats, secrets
@@ -21,21 +22,33 @@ from plume.sources.tables import load_table
 # Rows without doc_id are numbered from here, so that of two copies the one with a doc_id stays.
 FIRST_KEY = 1 << 62
 
+# Keys of rejected documents are sent to every task up to this number, at about 32 bytes each, so that
+# the texts stay where they are; above it both sides are shuffled.
+BROADCAST_KEYS = 1_000_000
+
+
+def _whole(docs: DataFrame) -> Column:
+    """All columns as one, so that none clashes with those of a stage."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+
+
+def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
+    """The given columns of ``row`` with another text, and n_chars following it."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.select(*[new.get(c, F.col("row")[c]).alias(c) for c in columns])
+
 
 def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents that ``judge`` does not give ``kept`` false."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), _whole(docs))
     # stored, so that each row has the same number whenever it is read
-    loose = materialize(docs.where("doc_id is null").withColumn("_key", F.monotonically_increasing_id() + FIRST_KEY))
-    keyed = docs.where("doc_id is not null").withColumn("_key", F.col("doc_id").cast("long")).unionByName(loose)
-    judged = judge(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    return keyed.join(judged.where(~F.col("kept")).select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
-
-
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with n_chars following the text."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(columns)
+    loose = materialize(rows.where("key is null").withColumn("key", F.monotonically_increasing_id() + FIRST_KEY))
+    keyed = rows.where("key is not null").unionByName(loose)
+    judged = judge(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    rejected = materialize(judged.where(~F.col("kept")).select(F.col("doc_id").alias("key")))
+    if rejected.count() <= BROADCAST_KEYS:
+        rejected = F.broadcast(rejected)
+    return keyed.join(rejected, "key", "left_anti").select("row.*")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,9 +63,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has too."""
-    cut = repeats.find_repeats(docs, with_text=True).where("kept_text is not null").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
-    joined = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("kept_text", "text"))
-    return _with_text(joined, docs.columns)
+    cut = (repeats.find_repeats(docs, with_text=True).where("kept_text is not null")
+           .select(F.col("doc_id").alias("key"), "kept_text").dropDuplicates(["key"]))
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), _whole(docs)).join(cut, "key", "left")
+    return _with_text(rows, F.coalesce("kept_text", "row.text"), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,15 +75,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     found = (secrets.scan_versions(versions, work_path(spark, "secret-ledger", fresh=True)).where(F.size("findings") > 0)
              .dropDuplicates(["path", "blob"]))
     # several texts may have one doc_id or none, so findings belong to a text by its digest
-    same = F.col("doc_id").eqNullSafe(F.col("path")) & (F.unhex(F.sha2("text", 256)) == F.col("blob"))
-    joined = docs.join(found, same, "left")
-    masked = joined.withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(secrets.redact("text", "findings")))
-    return _with_text(masked, docs.columns)
+    rows = docs.select(F.col("doc_id").alias("key"), F.unhex(F.sha2("text", 256)).alias("digest"), _whole(docs))
+    joined = rows.join(found, F.col("key").eqNullSafe(F.col("path")) & (F.col("digest") == F.col("blob")), "left")
+    text = F.col("row.text")
+    masked = F.when(F.col("findings").isNull(), text).otherwise(secrets.redact(text, F.col("findings")))
+    return _with_text(joined, masked, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the texts and pack them into sequences of 2048 tokens."""
-    return packing.pack(docs, default_tokenizer())
+    """Tokenise the texts and pack them into sequences of 2048 tokens, with the ids of each piece."""
+    return packing.pack(docs, default_tokenizer(), with_ids=True)
 
 
 STAGES = [
