@@ -29,7 +29,7 @@ MINIMISER_WORDS = 8
 
 # Words of the strings that one bucket sorts in one task. The windows of larger buckets are
 # told apart by their text and aggregated one by one.
-BUCKET_WORDS = 700_000
+BUCKET_WORDS = 3_000_000
 
 # Packed text sorted at once, unless one bucket has more. The arrays of words and windows take many times as much.
 SORT_BYTES = 1 << 20

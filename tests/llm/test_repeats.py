@@ -54,7 +54,7 @@ def rows():
     return rows
 
 
-@pytest.mark.parametrize("bucket_words", [700_000, 40])
+@pytest.mark.parametrize("bucket_words", [3_000_000, 40])
 def test_equals_plain_search(spark, rows, bucket_words):
     docs = spark.createDataFrame([(d, t, 1, "x") for d, t in rows], "doc_id long, text string, first int, bucket string")
     got = find_repeats(docs.repartition(5), window=12, bucket_words=bucket_words, with_text=True).collect()
