@@ -18,7 +18,7 @@ from plume.operators import (cleaning, evaluation, explore, features, models, sa
 from plume.plans import pipelines
 from plume.plans.context import shared_stages
 from plume.session import materialize, work_path
-from plume.sources import series_text, store, tables
+from plume.sources import csv_folder, series_text, store, tables
 from plume.streaming import run_summaries
 
 logger = logging.getLogger(__name__)
@@ -53,15 +53,29 @@ def ingest_audit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.audit_counts(shared_stages(spark, data_dir).audit)
 
 
+def _log_unusable(lines: DataFrame) -> None:
+    for row in series_text.unusable_files(lines).orderBy("path").limit(LOGGED_FILES).collect():
+        logger.warning("%s is not read, since its header is %r", row.path, row.header)
+
+
 def read_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample rows of series files that were delivered as text; files with an unusable header are logged."""
     lines = tables.load_table(spark, data_dir, "series_lines")
-    unusable = series_text.unusable_files(lines)
-    for row in unusable.orderBy("path").limit(LOGGED_FILES).collect():
-        logger.warning("%s is not read, since its header is %r", row.path, row.header)
+    _log_unusable(lines)
     return series_text.read_series_files(lines)
 
 
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample rows with run settings from a folder of ``metadata.csv`` and one subfolder of series files per split.
+
+    Files with an unusable header are logged and give no rows; missing metadata stops the job.
+    """
+    metadata = csv_folder.read_metadata(spark, folder)
+    lines = csv_folder.read_lines(spark, folder)
+    _log_unusable(lines)
+    return csv_folder.with_run_settings(series_text.read_series_files(lines), metadata)
+
+
 def ingest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly delivered series files: status, line counts and run summary of each; failures are logged by status."""
     report = materialize(pipelines.ingest_delivery(tables.load_table(spark, data_dir, "series_lines")))
