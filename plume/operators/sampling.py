@@ -1,9 +1,9 @@
 """Limits and repeatable sampling.
 
-Samples are drawn by ranking rows on a seeded hash of their key, so the same
-input, size and seed give the same rows whatever the partitioning. The rank
-is found without sorting everything in one task: a hash threshold first keeps
-a margin above the wanted count, then a distributed sort ranks only those.
+Samples are the rows with the smallest seeded hash of their key, so the same
+input, size and seed give the same rows whatever the partitioning. Row counts per
+range of hashes tell in which range the sample ends; only the keys of that range are
+sorted, and a filter then takes the rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from plume.sources.tables import distinct_runs, ordinal
 
 HASH_BITS = 53
 
+# Ranges of hashes whose rows are counted.
+RANGES = 1 << 14
+
 
 def uniform_hash(seed: int, *keys: str):
     """A value in [0, 1) that is a fixed, well-mixed function of the seed and the key."""
@@ -35,17 +38,26 @@ def first_n_runs(runs: DataFrame, n: int) -> DataFrame:
 
 def sample_rows(df: DataFrame, n: int, seed: int = 42, keys=("uid", "pos")) -> DataFrame:
     """Exactly min(n, count) rows, uniformly without replacement, repeatable for a seed."""
-    total = df.count()
-    if total <= n:
-        return df
+    if n <= 0:
+        return df.limit(0)
     u = uniform_hash(seed, *keys)
-    d = df.withColumn("_u", u)
-    # Keep a margin of ten standard deviations above the expected count.
-    p = n / total
-    cut = min(1.0, p + 10.0 * math.sqrt(p * (1 - p) / total) + 1.0 / total)
-    cand = d.where(F.col("_u") < F.lit(cut)) if cut < 1.0 else d
-    ranked = ordinal(cand, ["_u", *keys], "_rank")
-    return ranked.where(F.col("_rank") <= n).drop("_u", "_rank")
+    part = F.floor(u * RANGES)
+    below = 0
+    for edge, rows in sorted(df.groupBy(part).count().collect()):
+        if below + rows >= n:
+            break
+        below += rows
+    else:
+        return df
+    place = F.struct(u.alias("u"), *keys)
+    ranked = ordinal(df.where(part == edge).select(place.alias("place")), ["place"], "rank")
+    found = ranked.where(F.col("rank") == n - below).first().place
+    last = F.struct(*[F.lit(v) for v in found]).cast(ranked.schema["place"].dataType)
+    tied = ranked.where(F.col("place") == last).agg(F.min("rank"), F.max("rank")).first()
+    if tied[1] == n - below:
+        return df.where(place <= last)
+    # several rows have the last key, and not all of them fit
+    return df.where(place < last).unionByName(df.where(place == last).limit(n - below - tied[0] + 1))
 
 
 def sample_fraction(df: DataFrame, ratio: float = 0.2, seed: int = 42, keys=("uid", "pos")) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from plume.operators import cleaning, features, selection, summary
+from plume.operators import cleaning, features, sampling, selection, summary
 from plume.plans import jobs
 from plume.plans.context import Stages
 from tests.conftest import data_dir
@@ -35,6 +35,14 @@ def test_sample_plans_stay_in_the_jvm_and_split_runs(stages, build):
     assert windows and any("_blk" in line for line in windows)
 
 
+def test_sampling_sorts_no_whole_rows(spark):
+    rows = spark.range(5000).selectExpr("id as uid", "id % 7 as pos", "repeat('x', 100) as wide")
+    sample = sampling.sample_rows(rows, 700)
+    assert sample.count() == 700 and "Sort" not in plan_of(sample) and "Exchange" not in plan_of(sample)
+    copies = rows.where("uid < 3").union(rows.where("uid < 3")).union(rows.where("uid < 3"))
+    assert [sampling.sample_rows(copies, n).count() for n in (0, 1, 3, 4, 8, 9, 20)] == [0, 1, 3, 4, 8, 9, 9]
+
+
 def test_f_scores_against_numpy(spark, stages):
     data = selection.prepare(stages.matrix)
     rows = data.train.select(*data.features, "label").toPandas()
