@@ -8,10 +8,11 @@ use the distributed :func:`ordinal` rather than a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plume.functions import adjusted_skewness, normal_quantile
+from plume.operators.joins import attach_single_row
 from plume.operators.quantiles import exact_quantiles
 from plume.operators.summary import SUMMARY_COLUMNS
 from plume.sources.tables import ordinal
@@ -149,27 +150,34 @@ def split_counts(table: DataFrame) -> DataFrame:
     return per.unionByName(total).select("split", F.col("runs").cast("long").alias("runs"))
 
 
+def _edges(least: Column, most: Column, bins: int) -> tuple[Column, Column]:
+    """Lower edge of the first bin and bin width; equal values span half a unit to either side."""
+    low = F.when(least == most, least - 0.5).otherwise(least)
+    high = F.when(least == most, most + 0.5).otherwise(most)
+    return low, (high - low) / F.lit(bins)
+
+
+def _bin_of(value: Column, low: Column, width: Column, bins: int) -> Column:
+    """Number of the equal-width bin that holds a value; the last bin is closed."""
+    raw = F.floor((value - low) / width).cast("long")
+    raw = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
+    return (F.when((value < low + raw * width) & (raw > 0), raw - 1)
+            .when((value >= low + (raw + 1) * width) & (raw < bins - 1), raw + 1).otherwise(raw))
+
+
 def _bins(long: DataFrame, groups: list[str], bins: int) -> DataFrame:
     """Equal-width bins of ``value`` per group between the group's own min and max.
 
     The last bin is closed; a constant group spans value - 0.5 to value + 0.5.
     Empty bins are included.
     """
-    stats = long.groupBy(*groups).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"),
-                                      F.count("value").alias("_n"))
-    lo = F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0"))
-    hi = F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0"))
-    stats = stats.select(*groups, lo.alias("_lo"), hi.alias("_hi"),
-                         ((hi - lo) / F.lit(bins)).alias("_w"))
+    stats = long.groupBy(*groups).agg(F.min("value").alias("_lo0"), F.max("value").alias("_hi0"))
+    low, width = _edges(F.col("_lo0"), F.col("_hi0"), bins)
+    stats = stats.select(*groups, low.alias("_lo"), width.alias("_w"))
     # One row per group: a small table.
     d = long.join(F.broadcast(stats), groups)
-    raw = F.floor((F.col("value") - F.col("_lo")) / F.col("_w")).cast("long")
-    raw = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    lower = F.col("_lo") + raw * F.col("_w")
-    upper = F.col("_lo") + (raw + 1) * F.col("_w")
-    fixed = (F.when((F.col("value") < lower) & (raw > 0), raw - 1)
-             .when((F.col("value") >= upper) & (raw < bins - 1), raw + 1).otherwise(raw))
-    counts = d.withColumn("bin", fixed).groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
+    number = _bin_of(F.col("value"), F.col("_lo"), F.col("_w"), bins)
+    counts = d.withColumn("bin", number).groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*groups, "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     grid = grid.withColumn("bin", F.col("bin").cast("long"))
     return (grid.join(counts, [*groups, "bin"], "left")
@@ -207,6 +215,28 @@ def grouped_histogram(table: DataFrame, bins: int = GROUP_HIST_BINS) -> DataFram
     return hist.join(F.broadcast(means), keys).select(*keys, "bin", "lower", "upper", "count", "group_mean")
 
 
+def pair_histogram(table: DataFrame, bins: int = HIST_BINS, variables=tuple(GROUPED_SERIES)) -> DataFrame:
+    """How many runs of each split fall into each pair of bins, for every two variables and each one with itself.
+
+    A variable's bins are the same in all pairs and for both splits. Only bins that hold runs with both values are listed.
+    """
+    ends = table.agg(*[f(v).alias(f"_{name}_{v}") for v in variables for f, name in ((F.min, "least"), (F.max, "most"))])
+    placed = []
+    for v in variables:
+        low, width = _edges(F.col(f"_least_{v}"), F.col(f"_most_{v}"), bins)
+        number = F.when(F.col(v).isNotNull(), _bin_of(F.col(v), low, width, bins))
+        placed.append(F.struct(F.lit(v).alias("variable"), number.alias("bin"), (low + number * width).alias("lower")))
+    rows = attach_single_row(table.select("split", *variables), ends).select("split", F.array(*placed).alias("placed"))
+    pairs = [F.struct(F.get("placed", F.lit(i)).alias("x"), F.get("placed", F.lit(j)).alias("y"))
+             for i in range(len(variables)) for j in range(i, len(variables))]
+    # explode() would also test the size of the array, and work out all bins for it again
+    rows = rows.select("split", F.explode_outer(F.array(*pairs)).alias("pair"))
+    return (rows.where("pair.x.bin is not null and pair.y.bin is not null")
+            .groupBy(F.col("pair.x.variable").alias("x_variable"), F.col("pair.y.variable").alias("y_variable"), "split",
+                     F.col("pair.x.bin").alias("x_bin"), F.col("pair.y.bin").alias("y_bin"))
+            .agg(F.first("pair.x.lower").alias("x_lower"), F.first("pair.y.lower").alias("y_lower"), F.count(F.lit(1)).alias("count")))
+
+
 BOX_BY_SPLIT = ["thrust_mean", "mfr_mean", *AGEING, "test_pressure"]
 
 

@@ -289,6 +289,11 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.histogram(shared_stages(spark, data_dir).run_table)
 
 
+def pair_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint histograms of thrust, flow, pressure and propellant use by split."""
+    return explore.pair_histogram(shared_stages(spark, data_dir).run_table)
+
+
 def grouped_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms per split and per anomaly flag."""
     return explore.grouped_histogram(shared_stages(spark, data_dir).run_table)

@@ -129,3 +129,21 @@ def test_prediction_scatter_axis(spark):
     assert r.axis_max == pytest.approx(hi + 0.05 * (hi - lo))
     assert got.count() == min(10_000, len(p))
     assert got.where(F.abs(F.col("abs_error") - F.abs(F.col("label") - F.col("prediction"))) > 1e-12).count() == 0
+
+
+def test_pair_histogram_against_numpy(spark):
+    rng = np.random.default_rng(2)
+    a, b = rng.normal(size=200), rng.integers(0, 5, 200) * 0.1
+    rows = [(["train", "test"][i % 2], None if i % 9 == 0 else float(a[i]), float(b[i]), 3.0, None) for i in range(200)]
+    table = spark.createDataFrame(rows, "split string, a double, b double, c double, d double")
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in explore.pair_histogram(table, 7, ("a", "b", "c", "d")).collect()}
+    values = {v: np.array([r[i + 1] for r in rows], float) for i, v in enumerate("abc")}
+    edges = {v: np.histogram_bin_edges(x[~np.isnan(x)], 7) for v, x in values.items()}
+    want = {}
+    for x, y in ("aa", "ab", "ac", "bb", "bc", "cc"):
+        for split in ("train", "test"):
+            here = np.array([r[0] == split for r in rows]) & ~np.isnan(values[x]) & ~np.isnan(values[y])
+            counts = np.histogram2d(values[x][here], values[y][here], bins=[edges[x], edges[y]])[0]
+            want |= {(x, y, split, i, j): (edges[x][i], edges[y][j], counts[i, j]) for i, j in np.argwhere(counts).tolist()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
