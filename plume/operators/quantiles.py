@@ -4,12 +4,14 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a run holding a large share of all samples would have
 to fit in one task. Here the quantile at p of a group with n values is the
 linear interpolation between the order statistics of rank floor((n-1)p) and
-ceil((n-1)p), found in two passes with partial aggregation:
+ceil((n-1)p), found by passes with partial aggregation:
 
 1. per group: the count and a streaming quantile sketch (``percentile_approx``)
    that gives two values a <= b around the wanted rank;
-2. per group and p: how many values lie below a and how many equal a or b, the
-   values strictly between them (a small share of the group), and the nearest
+2. only for groups so large that more than LIST_VALUES values may lie between a
+   and b: a sketch of those values alone gives a narrower bracket, as often as needed;
+3. per group and p: how many values lie below a and how many equal a or b, the
+   values strictly between them (LIST_VALUES at most), and the nearest
    value on either side, since the wanted ranks may lie one beyond the bracket.
 
 The wanted order statistics are then picked from those counts and the short
@@ -22,33 +24,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plume.session import materialize
+
 # The sketch misses a rank by at most n / ACCURACY; a bracket reaches BRACKET times as far
 # to either side, so it holds about 2 n BRACKET / ACCURACY values.
 ACCURACY = 10_000
 BRACKET = 3.0
 # Parts in which the values of a group meet its brackets, so that no task needs the whole group.
 PARTS = 8
+# Values of one group that a single row may list.
+LIST_VALUES = 100_000
+# Equal steps into which narrowing cuts the values of a bracket.
+STEPS = 1_000
+
+
+def _with_brackets(v: DataFrame, brackets: DataFrame, groups: list[str]) -> DataFrame:
+    """Values with the brackets of their group.
+
+    Joined on group and part, rows are not yet gathered by group: an aggregation
+    after it combines them in every task first and shuffles the results only.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return v.withColumn("_part", F.spark_partition_id() % PARTS).join(
+        brackets.withColumn("_part", parts), [*groups, "_part"])
+
+
+def _narrowed(v: DataFrame, brackets: DataFrame, groups: list[str], probs: list[float]) -> DataFrame:
+    """The brackets cut down to a few of the STEPS equal parts of the values that lie inside them."""
+    x = F.col("_v")
+    grid = F.lit([j / STEPS for j in range(STEPS + 1)])
+    aggs = [F.first("_n").alias("_n")]
+    for i in range(len(probs)):
+        a, b = F.col("_a")[i], F.col("_b")[i]
+        inside = (x > a) & (x < b)
+        aggs += [F.first(a).alias(f"_a{i}"), F.first(b).alias(f"_b{i}"), F.count_if(x <= a).alias(f"_upto{i}"),
+                 F.count_if(inside).alias(f"_inside{i}"),
+                 F.percentile_approx(F.when(inside, x), grid, ACCURACY).alias(f"_grid{i}")]
+    found = _with_brackets(v, brackets, groups).groupBy(*groups).agg(*aggs)
+    lows, highs = [], []
+    for i, p in enumerate(probs):
+        rank = (F.col("_n") - 1) * F.lit(p) - F.col(f"_upto{i}")
+        # a rank and a step more on either side than the sketch can be wrong
+        low = F.floor(F.try_divide(rank - 1, F.col(f"_inside{i}")) * STEPS).cast("int") - 1
+        high = F.ceil(F.try_divide(rank + 2, F.col(f"_inside{i}")) * STEPS).cast("int") + 1
+        grid_i = F.col(f"_grid{i}")
+        lows.append(F.coalesce(F.when(low.between(0, STEPS), F.get(grid_i, low)), f"_a{i}"))
+        highs.append(F.coalesce(F.when(high.between(0, STEPS), F.get(grid_i, high)), f"_b{i}"))
+    # a bracket spans 4 steps, the ranks added on either side, and the error of the sketch
+    most = F.greatest(F.lit(0), *[F.col(f"_inside{i}") for i in range(len(probs))])
+    return found.select(*groups, "_n", F.array(*lows).alias("_a"), F.array(*highs).alias("_b"),
+                        F.ceil(most * (5 / STEPS) + 4).alias("_between"))
+
+
+def _brackets(v: DataFrame, groups: list[str], probs: list[float], list_values: int) -> DataFrame:
+    """Per group its size and, for each of ``probs``, two values around the wanted rank.
+
+    At most ``list_values`` values lie between the two, as long as that is above 10.
+    """
+    margin = BRACKET / ACCURACY
+    lows = F.lit([max(0.0, p - margin) for p in probs])
+    highs = F.lit([min(1.0, p + margin) for p in probs])
+    found = materialize(v.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", lows, ACCURACY).alias("_a"),
+        F.percentile_approx("_v", highs, ACCURACY).alias("_b"))
+        .withColumn("_between", F.ceil(F.col("_n") * (2 * (BRACKET + 1) / ACCURACY))))
+    while not (wide := found.where(F.col("_between") > list_values)).isEmpty():
+        found = found.where(F.col("_between") <= list_values).unionByName(
+            materialize(_narrowed(v, wide, groups, probs)))
+    return found.drop("_between")
+
 
+def exact_quantiles(df: DataFrame, groups: list[str], value, probs: list[float], names: list[str],
+                    list_values: int | None = None) -> DataFrame:
+    """One row per group with a non-null value: the linear-interpolated quantiles ``names``.
 
-def exact_quantiles(df: DataFrame, groups: list[str], value, probs: list[float], names: list[str]) -> DataFrame:
-    """One row per group with a non-null value: the linear-interpolated quantiles ``names``."""
+    No row lists more than ``list_values`` values of its group (LIST_VALUES by default).
+    """
     if not groups:
         keyed = df.withColumn("_all_rows", F.lit(0))
-        return exact_quantiles(keyed, ["_all_rows"], value, probs, names).drop("_all_rows")
-    margin = BRACKET / ACCURACY
+        return exact_quantiles(keyed, ["_all_rows"], value, probs, names, list_values).drop("_all_rows")
     v = df.select(*groups, (F.col(value) if isinstance(value, str) else value).cast("double").alias("_v"))
     v = v.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    brackets = v.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows]), ACCURACY).alias("_a"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in highs]), ACCURACY).alias("_b"))
-    # Joined on group and part, rows are not yet gathered by group: the aggregation
-    # below combines them in every task first and shuffles the results only.
-    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
-    d = v.withColumn("_part", F.spark_partition_id() % PARTS).join(
-        brackets.withColumn("_part", parts), [*groups, "_part"])
+    d = _with_brackets(v, _brackets(v, groups, probs, list_values or LIST_VALUES), groups)
     aggs = [F.first("_n").alias("_n")]
     x = F.col("_v")
     for i in range(len(probs)):
