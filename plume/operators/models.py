@@ -13,8 +13,9 @@ import time
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,6 +168,19 @@ def iterations_kept(losses: list[float], patience: int = BOOST_PATIENCE) -> int:
     return best + 1
 
 
+def first_trees(model: GBTRegressionModel, k: int) -> GBTRegressionModel:
+    """The boosted model after its first ``k`` iterations; nothing is fitted again."""
+    context = SparkContext._active_spark_context
+    tree_class = context._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees = context._gateway.new_array(tree_class, k)
+    weights = context._gateway.new_array(context._jvm.double, k)
+    for i, weight in enumerate(model.treeWeights[:k]):
+        trees[i] = model._java_obj.trees()[i]
+        weights[i] = weight
+    short = GBTRegressionModel(context._jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, trees, weights))
+    return short.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
 def fit_boosted_trees(train: DataFrame, iterations: int = BOOST_ITERATIONS, rate: float = BOOST_RATE,
                       depth: int | None = None, min_leaf: int = BOOST_MIN_LEAF,
                       l2: float = 0.0, seed: int = SEED, features: list[str] | None = None,
@@ -174,8 +188,7 @@ def fit_boosted_trees(train: DataFrame, iterations: int = BOOST_ITERATIONS, rate
     """Gradient-boosted regression trees; a tenth of the rows (by seeded hash) validates.
 
     All iterations are fitted first, since MLlib's own stopping rule ends at the first small
-    gain. If the held-out loss stopped falling earlier, the shorter model is fitted again; the
-    seed gives it the same trees.
+    gain. If the held-out loss stopped falling earlier, the later trees are left out.
     """
     if l2 != 0.0:
         raise ValueError("leaf L2 regularisation is not available for Spark's boosted trees")
@@ -191,7 +204,7 @@ def fit_boosted_trees(train: DataFrame, iterations: int = BOOST_ITERATIONS, rate
     if early_stopping and not validation.isEmpty():
         kept = iterations_kept(spark_model.evaluateEachIteration(validation, "squared"))
         if kept < spark_model.getNumTrees:
-            spark_model = boosted_estimator(kept, rate, depth, min_leaf, seed).fit(data)
+            spark_model = first_trees(spark_model, kept)
     model = FittedModel("hist_gradient_boosting", features, None, time.perf_counter() - t0, {},
                         spark_model=spark_model)
     if with_train_metrics:

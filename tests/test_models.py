@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from plume.operators import features, models, selection, tuning
 from plume.operators import moments as mo
 from plume.plans.context import Stages
+from plume.sources import store
 from tests.conftest import data_dir
 
 FEATS = features.feature_names()
@@ -130,3 +131,18 @@ def test_boosting_stops_after_ten_iterations_without_gain():
     assert models.iterations_kept([5, 4, 3]) == 3
     assert models.iterations_kept([5, 3, *[4] * 10, 1]) == 2
     assert models.iterations_kept([5, 3, *[4] * 9, 1]) == 12
+
+
+def test_first_trees_equal_a_shorter_fit(spark, scratch):
+    rng = np.random.default_rng(3)
+    x = rng.random((400, 2))
+    rows = [(i, 0, float(a), float(b), float(np.sin(6 * a) + b * b)) for i, (a, b) in enumerate(x)]
+    train = spark.createDataFrame(rows, "uid long, pos long, a double, b double, label double")
+    long, short = (models.fit_boosted_trees(train, iterations=n, features=["a", "b"], min_leaf=5, early_stopping=False)
+                   for n in (7, 3))
+    want = [r.prediction for r in short.predict(train).orderBy("uid").collect()]
+    long.spark_model = models.first_trees(long.spark_model, 3)
+    assert [r.prediction for r in long.predict(train).orderBy("uid").collect()] == want
+    store.save_model(long, f"{scratch}/model")
+    loaded = store.load_model(spark, f"{scratch}/model")
+    assert [r.prediction for r in loaded.predict(train).orderBy("uid").collect()] == want
