@@ -69,14 +69,16 @@ def interpolate_gaps(samples: DataFrame, columns=("thrust", "mfr")) -> DataFrame
     return d
 
 
-def drop_duplicate_rows(samples: DataFrame, columns=tuple(SAMPLE_COLUMNS)) -> DataFrame:
+def drop_duplicate_rows(samples: DataFrame, columns=tuple(SAMPLE_COLUMNS), counts=()) -> DataFrame:
     """Keep one line per run and set of equal values: the one with the lowest pos.
 
     Grouping on the run key together with every value spreads a long run over
     many tasks, and the partial aggregation drops most copies before the shuffle.
+    ``counts`` are further aggregates over the equal lines, returned as columns.
     """
     cols = list(columns)
-    return samples.groupBy("uid", *cols).agg(F.min("pos").alias("pos")).select("uid", "pos", *cols)
+    kept = samples.groupBy("uid", *cols).agg(F.min("pos").alias("pos"), *counts)
+    return kept.select("uid", "pos", *cols, *kept.columns[len(cols) + 2:])
 
 
 def filter_physical_range(samples: DataFrame, thrust_limits=THRUST_LIMITS,
@@ -126,6 +128,26 @@ def fill_run_medians(samples: DataFrame, run_bound: int | None = None) -> DataFr
     return d.withColumn("timestamp", ts).withColumn("ton", ton).drop("_ts_med", "_ton_med")
 
 
+# The work done on the lines behind each kept one: copies removed, and cells filled in any of them.
+WORK_COLUMNS = ["n_copies", "n_filled"]
+
+
+def _work(missing_before, missing_after=None) -> list:
+    """Aggregates for WORK_COLUMNS over equal lines."""
+    filled = missing_before if missing_after is None else missing_before - missing_after
+    return [(F.count(F.lit(1)) - 1).alias("n_copies"), F.sum(filled).cast("long").alias("n_filled")]
+
+
+def _missing(columns):
+    """Number of null cells of a row among the columns."""
+    return sum(F.col(c).isNull().cast("int") for c in columns)
+
+
+def work_done(counted: DataFrame, by: tuple = ()) -> DataFrame:
+    """Copies removed and cells filled, in total or per group, of tables cleaned with counts."""
+    return counted.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in WORK_COLUMNS])
+
+
 def clean_samples(read: DataFrame, audit: DataFrame, run_bound: int | None = None) -> DataFrame:
     """Cleaned sample lines of every run that passed the audit.
 
@@ -133,15 +155,24 @@ def clean_samples(read: DataFrame, audit: DataFrame, run_bound: int | None = Non
     interpolated, remaining timestamp / ton gaps filled with run medians, then
     repeated lines removed keeping the lowest pos (pos is never renumbered).
     """
+    return clean_samples_counted(read, audit, run_bound).select(*CLEAN_SAMPLE_COLUMNS)
+
+
+def clean_samples_counted(read: DataFrame, audit: DataFrame, run_bound: int | None = None) -> DataFrame:
+    """:func:`clean_samples` with WORK_COLUMNS, counted while the lines are cleaned.
+
+    A filled cell is a null time, command, thrust or flow that got a value.
+    """
     ok = read.join(usable_runs(audit), "uid", "left_semi")
     d = normalize_time(ok, run_bound=run_bound)
     d = coerce_codes(d)
     # The median fill reads the interpolated rows three times (null counts,
     # medians, the fill itself): store them once instead of recomputing.
-    d = materialize(interpolate_gaps(d))
+    gaps = ("timestamp", "ton", "thrust", "mfr")
+    d = materialize(interpolate_gaps(d.withColumn("_missing", _missing(gaps))))
     d = fill_run_medians(d, run_bound=run_bound)
-    return drop_duplicate_rows(d, ("timestamp", "ton", "thrust", "mfr", "vl", "anomaly_code")).select(
-        *CLEAN_SAMPLE_COLUMNS)
+    return drop_duplicate_rows(d, ("timestamp", "ton", "thrust", "mfr", "vl", "anomaly_code"),
+                               _work(F.col("_missing"), _missing(gaps))).select(*CLEAN_SAMPLE_COLUMNS, *WORK_COLUMNS)
 
 
 # ---------------------------------------------------------------- register
@@ -166,7 +197,7 @@ def cast_schema(runs: DataFrame) -> DataFrame:
 
 def impute_by_type(typed: DataFrame) -> DataFrame:
     """Fill nulls by type: medians for numbers (test_id rounded down, 0.0 when a
-    column has no value), false for flags, 'unknown' for text, 0 for the code."""
+    column has no value), false for flags, 'unknown' for text, 0 for the code. Further columns stay as they are."""
     cols = [*MEDIAN_COLUMNS, "test_id"]
     long = typed.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])).alias("_c")
@@ -189,13 +220,23 @@ def impute_by_type(typed: DataFrame) -> DataFrame:
             exprs.append(F.coalesce(F.col(c), F.lit("unknown")).alias(c))
         else:
             exprs.append(F.col(c))
-    return d.select(*exprs)
+    return d.select(*exprs, *[c for c in typed.columns if c not in REGISTER_COLUMNS])
 
 
 def clean_runs(runs: DataFrame) -> DataFrame:
     """The cleaned register: typed, filled, copies removed, split added; one row per uid."""
-    filled = impute_by_type(cast_schema(runs))
-    return filled.distinct().withColumn("split", split_of("sn")).select(*REGISTER_COLUMNS, "split")
+    return clean_runs_counted(runs).select(*REGISTER_COLUMNS, "split")
+
+
+def clean_runs_counted(runs: DataFrame) -> DataFrame:
+    """:func:`clean_runs` with WORK_COLUMNS, counted while the lines are cleaned.
+
+    A filled cell is one without a value after typing, except in ``uid`` and ``sn``, which are never filled.
+    """
+    typed = cast_schema(runs)
+    typed = typed.withColumn("_missing", _missing(c for c in REGISTER_COLUMNS if c not in ("uid", "sn")))
+    lines = impute_by_type(typed).groupBy(*REGISTER_COLUMNS)
+    return lines.agg(*_work(F.col("_missing"))).select(*REGISTER_COLUMNS, split_of("sn").alias("split"), *WORK_COLUMNS)
 
 
 # ---------------------------------------------------------------- report

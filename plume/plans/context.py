@@ -79,13 +79,23 @@ class Stages:
     def usable(self) -> DataFrame:
         return tables.usable_runs(self.audit)
 
+    @cached_property
+    def counted_register(self) -> DataFrame:
+        """The cleaned register with the copies removed and cells filled behind each run."""
+        return materialize(cleaning.clean_runs_counted(self.runs))
+
     @cached_property
     def clean_register(self) -> DataFrame:
-        return cleaning.clean_runs(self.runs)
+        return self.counted_register.drop(*cleaning.WORK_COLUMNS)
+
+    @cached_property
+    def counted_samples(self) -> DataFrame:
+        """The cleaned samples with the copies removed and cells filled behind each line."""
+        return materialize(cleaning.clean_samples_counted(self.read, self.audit, run_bound=self.run_bound))
 
     @cached_property
     def clean(self) -> DataFrame:
-        return materialize(cleaning.clean_samples(self.read, self.audit, run_bound=self.run_bound))
+        return self.counted_samples.drop(*cleaning.WORK_COLUMNS)
 
     @cached_property
     def summary(self) -> DataFrame:

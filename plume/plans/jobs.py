@@ -132,14 +132,23 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.iqr_outliers(st.clean, run_bound=st.run_bound)
 
 
+def _log_work(name: str, counted: DataFrame) -> None:
+    work = cleaning.work_done(counted).first()
+    logger.info("%s: %d copies removed, %d cells filled", name, work.n_copies, work.n_filled)
+
+
 def clean_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned register, one row per run."""
-    return shared_stages(spark, data_dir).clean_register
+    """The cleaned register, one row per run; copies removed and cells filled are logged."""
+    st = shared_stages(spark, data_dir)
+    _log_work("register", st.counted_register)
+    return st.clean_register
 
 
 def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned sample lines of the usable runs."""
-    return shared_stages(spark, data_dir).clean
+    """Cleaned sample lines of every usable run; copies removed and cells filled are logged."""
+    st = shared_stages(spark, data_dir)
+    _log_work("samples", st.counted_samples)
+    return st.clean
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
