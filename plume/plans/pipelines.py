@@ -47,6 +47,7 @@ def profile_results(st: Stages, table: DataFrame) -> dict[str, DataFrame]:
         **figure_tables(table),
         "cleaning_report": cleaning.cleaning_report(st.runs, st.read, st.audit, st.clean, outliers,
                                                     run_bound=st.run_bound),
+        "cleaning_counts": cleaning.work_done(st.counted_samples, ("uid",)),
         "ingest_audit_counts": tables.audit_counts(st.audit),
     }
 
@@ -198,10 +199,10 @@ def tuning_report(spark: SparkSession, data_dir: str, root: str, boost_draws: in
 # ------------------------------------------------------------ incremental refresh
 
 def _file_state(st: Stages) -> DataFrame:
-    """(uid, path, size_bytes, modified_at) of every registered run's listed file."""
-    files = st.files.select(F.col("path").alias("expected_path"), "size_bytes", "modified_at")
-    return st.audit.select("uid", "expected_path", "status").join(files, "expected_path", "left").select(
-        "uid", F.col("expected_path").alias("path"), "size_bytes", "modified_at", "status")
+    """(uid, path, size_bytes, modified_at) of every registered run's file; the last two are null if it is not listed."""
+    files = st.files.select("path", "size_bytes", "modified_at")
+    expected = tables.expected_files(st.runs).select("uid", F.col("expected_path").alias("path"))
+    return expected.join(files, "path", "left").select("uid", "path", "size_bytes", "modified_at")
 
 
 def _latest_version(spark: SparkSession, root: str) -> int | None:
@@ -217,31 +218,37 @@ def refresh_run_table(spark: SparkSession, data_dir: str, root: str) -> DataFram
     """Bring the stored run table up to date, reprocessing only new or changed runs.
 
     The register part is recleaned in full (its medians span all lines; the
-    register is small); run summaries are recomputed only for runs whose
-    file state (path, size, modification time) is new or changed and kept
-    otherwise. Each refresh writes a new complete version; an interrupted
+    register is small). Files are audited and runs summarised only where the
+    file state (path, size, modification time) is new or changed; audit status and summary
+    are kept otherwise, so a refresh without changes reads no samples. Each refresh writes a
+    new complete version; an interrupted
     refresh leaves no completed version behind, so a restart redoes it.
     """
     st = shared_stages(spark, data_dir)
     state = _file_state(st)
-    ok = state.where(F.col("status") == "ok").select("uid", "path", "size_bytes", "modified_at")
     prev = _latest_version(spark, root)
-    if prev is None:
-        changed = ok.select("uid")
-        kept = None
-    else:
-        old_state = spark.read.parquet(f"{root}/v{prev}/file_state")
-        same = ok.join(old_state, ["uid", "path", "size_bytes", "modified_at"], "left_semi").select("uid")
-        changed = ok.select("uid").join(same, "uid", "left_anti")
-        kept = spark.read.parquet(f"{root}/v{prev}/summary").join(same, "uid", "left_semi")
-    read = st.read.join(changed, "uid", "left_semi")
-    audit = st.audit.join(changed, "uid", "left_semi")
-    fresh = summary.run_summary(cleaning.clean_samples(read, audit, run_bound=st.run_bound),
-                                usable=changed)
-    merged = fresh if kept is None else kept.unionByName(fresh)
-    version = 0 if prev is None else prev + 1
-    out = f"{root}/v{version}"
-    merged = store.save_table(merged, f"{out}/summary")
-    store.save_table(ok, f"{out}/file_state")
-    table = summary.run_table(st.clean_register, merged)
+    known = summaries = None
+    if prev is not None:
+        old = spark.read.parquet(f"{root}/v{prev}/file_state")
+        now = state.alias("now")
+        known = now.join(old.alias("old"), [F.col(f"now.{c}").eqNullSafe(F.col(f"old.{c}")) for c in state.columns]
+                         ).select("now.*", "status")
+        summaries = spark.read.parquet(f"{root}/v{prev}/summary").join(
+            known.where("status = 'ok'").select("uid"), "uid", "left_semi")
+        state = state.join(known.select("uid"), "uid", "left_anti")
+    changed = materialize(state)
+    if known is None or not changed.isEmpty():
+        uids = changed.select("uid")
+        runs, samples = (d.join(uids, "uid", "left_semi") for d in (st.runs, st.samples))
+        audit = materialize(tables.ingest_audit(runs, st.files, samples))
+        read = tables.read_samples(samples, runs, run_bound=st.run_bound)
+        fresh = summary.run_summary(cleaning.clean_samples(read, audit, run_bound=st.run_bound),
+                                    usable=tables.usable_runs(audit))
+        checked = changed.join(audit.select("uid", "status"), "uid")
+        summaries = fresh if summaries is None else summaries.unionByName(fresh)
+        known = checked if known is None else known.unionByName(checked)
+    out = f"{root}/v{0 if prev is None else prev + 1}"
+    summaries = store.save_table(summaries, f"{out}/summary")
+    store.save_table(known, f"{out}/file_state")
+    table = summary.run_table(st.clean_register, summaries)
     return store.save_table(table, f"{out}/run_table")

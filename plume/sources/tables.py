@@ -112,11 +112,15 @@ MAX_FIELDS = 6
 AUDIT_STATUSES = ["ok", "missing", "empty", "malformed"]
 
 
+def expected_files(runs: DataFrame) -> DataFrame:
+    """uid, filename, split and expected_path of every registered run's series file."""
+    reg = distinct_runs(runs).select("uid", "filename", split_of("sn").alias("split"))
+    return reg.withColumn("expected_path", F.concat_ws("/", "split", "filename"))
+
+
 def ingest_audit(runs: DataFrame, files: DataFrame, samples: DataFrame) -> DataFrame:
     """Classify every registered run's series file as ok, missing, empty or malformed."""
-    reg = distinct_runs(runs).select(
-        "uid", "filename", split_of("sn").alias("split"))
-    reg = reg.withColumn("expected_path", F.concat_ws("/", "split", "filename"))
+    reg = expected_files(runs)
     listed = files.select(F.col("path").alias("expected_path")).distinct().withColumn("_listed", F.lit(True))
     line_stats = samples.groupBy("uid").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -4,7 +4,7 @@ Pulse features and medians are not mergeable partial states, so the stream
 keeps the lines themselves as its state: each micro-batch stores its lines
 (under its batch id, bucketed by run) and recomputes the summaries of the
 runs it touched from all their stored lines, placing lines by ``pos`` and not
-by arrival. A replayed batch overwrites its own folder, so a restart from the
+by arrival. Only the buckets of those runs are read. A replayed batch overwrites its own folder, so a restart from the
 checkpoint neither loses nor double counts lines. Summaries are upserted per
 run into versioned snapshots; the last complete snapshot is the result.
 """
@@ -15,18 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume.operators import cleaning, summary
+from plume.session import materialize
 from plume.sources import store, tables
 
 BUCKETS = 64
 
 
+def _bucket():
+    """Folder of a run's lines: one of BUCKETS."""
+    return F.pmod(F.col("uid"), F.lit(BUCKETS)).cast("int")
+
+
+def stored_lines(spark: SparkSession, lines_root: str, uids: DataFrame) -> DataFrame:
+    """The stored lines of the given runs; no other bucket's files are read."""
+    buckets = [r.bucket for r in uids.select(_bucket().alias("bucket")).distinct().collect()]
+    lines = spark.read.parquet(lines_root).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
+    return lines.join(uids, "uid", "left_semi")
+
+
 def _summaries(spark: SparkSession, lines_root: str, runs: DataFrame, files: DataFrame,
-               uids: DataFrame | None) -> DataFrame:
-    """Summaries of the given runs (all runs when None) from every stored line."""
-    lines = spark.read.parquet(lines_root).drop("batch")
-    if uids is not None:
-        lines = lines.join(uids, "uid", "left_semi")
-    lines = lines.drop("bucket").dropDuplicates(["uid", "pos"])
+               uids: DataFrame) -> DataFrame:
+    """Summaries of the given runs from all their stored lines."""
+    lines = stored_lines(spark, lines_root, uids).dropDuplicates(["uid", "pos"])
+    runs = runs.join(uids, "uid", "left_semi")
     audit = tables.ingest_audit(runs, files, lines)
     read = tables.read_samples(lines, runs)
     usable = tables.usable_runs(audit)
@@ -45,8 +56,8 @@ def start(spark: SparkSession, source_dir: str, runs: DataFrame, files: DataFram
     lines_root = f"{root}/lines"
 
     def on_batch(batch: DataFrame, batch_id: int):
-        touched = batch.select("uid").distinct()
-        (batch.withColumn("bucket", F.col("uid") % BUCKETS)
+        touched = materialize(batch.select("uid").distinct())
+        (batch.withColumn("bucket", _bucket())
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{lines_root}/batch={batch_id}"))
         fresh = _summaries(spark, lines_root, runs, files, touched)
         prev = f"{root}/summaries/b{batch_id - 1}"

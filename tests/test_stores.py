@@ -77,7 +77,7 @@ def _copy_tables(target):
         shutil.copy(f"{SRC}/{t}.parquet", f"{target}/{t}.parquet")
 
 
-def test_refresh_reprocesses_changed_runs(spark, scratch):
+def test_refresh_reprocesses_changed_runs(spark, scratch, monkeypatch):
     data = f"{scratch}/data"
     _copy_tables(data)
     root = f"{scratch}/store"
@@ -99,8 +99,13 @@ def test_refresh_reprocesses_changed_runs(spark, scratch):
     shutil.copy(f"{data}/firing_runs.parquet", f"{changed}/firing_runs.parquet")
     second = pipelines.refresh_run_table(spark, changed, root)
     same(second, Stages(spark, changed).run_table)
-    third = pipelines.refresh_run_table(spark, changed, root)
-    same(third, second)
+
+    def unread(*_):
+        raise AssertionError("samples are read although no file changed")
+
+    monkeypatch.setattr(tables, "ingest_audit", unread)
+    monkeypatch.setattr(tables, "read_samples", unread)
+    same(pipelines.refresh_run_table(spark, changed, root), second)
 
 
 def test_stream_ends_with_batch_summaries(spark, scratch):
@@ -118,3 +123,12 @@ def test_stream_ends_with_batch_summaries(spark, scratch):
     # A restart from the checkpoint finds nothing new and changes nothing.
     again = run_summaries.run_summary_stream(spark, src, st.runs, st.files, f"{scratch}/stream")
     same(again, st.summary)
+
+
+def test_stream_reads_only_the_buckets_of_its_runs(spark, scratch):
+    lines = spark.createDataFrame([(uid, pos) for uid in range(200) for pos in range(3)], "uid long, pos long")
+    lines.withColumn("bucket", run_summaries._bucket()).write.partitionBy("bucket").parquet(f"{scratch}/lines/batch=0")
+    found = run_summaries.stored_lines(spark, f"{scratch}/lines", spark.createDataFrame([(5,), (69,), (7,)], "uid long"))
+    assert {(r.uid, r.pos) for r in found.collect()} == {(uid, pos) for uid in (5, 7, 69) for pos in range(3)}
+    filters = found._jdf.queryExecution().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "bucket" in filters and "IN (5,7)" in filters
