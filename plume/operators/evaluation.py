@@ -15,7 +15,7 @@ from plume.operators.explore import ranked_within
 from plume.operators.joins import attach
 from plume.operators.quantiles import exact_quantiles
 from plume.operators.sampling import uniform_hash
-from plume.operators.series import row_index
+from plume.operators.series import carry_neighbours, row_index, with_lags
 from plume.session import materialize
 from plume.sources.tables import distinct_runs
 
@@ -154,6 +154,28 @@ def metric_intervals(preds: DataFrame, resamples: int = RESAMPLES, seed: int = S
         F.when(single, F.col("value")).otherwise(F.col("bounds")[k]).alias(name) for k, name in enumerate(("lower", "upper"))], "runs")
 
 
+# Samples after a switch of the valve that are told apart: half a second.
+PHASE_SAMPLES = 50
+
+
+def error_by_valve_phase(preds: DataFrame, read: DataFrame, model: str = "ridge", phase: int = PHASE_SAMPLES) -> DataFrame:
+    """A model's test error by valve command and samples since the valve last switched.
+
+    Samples without a command are not counted; a run's first one counts as a switch.
+    ``elapsed`` of ``phase`` + 1 stands for everything later.
+    """
+    d = with_lags(read.where(F.col("ton").isNotNull()).select("uid", "pos", "ton"), ["uid"], "pos", {"ton": [1]},
+                  index="i", total=None)
+    switched = F.col("ton_lag1").isNull() | (F.col("ton_lag1") != F.col("ton"))
+    d = carry_neighbours(d.withColumn("at", F.when(switched, F.col("i"))), ["uid"], ["at"])
+    elapsed = F.least(F.col("i") - F.coalesce("at", "_at_prev"), F.lit(phase + 1)).alias("elapsed")
+    rows = scored(preds.where(F.col("model") == model)).join(d.select("uid", "pos", "ton", elapsed), ["uid", "pos"])
+    e = F.col("label") - F.col("prediction")
+    return rows.groupBy("model", "ton", "elapsed").agg(
+        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias"),
+        F.count(F.lit(1)).alias("points"))
+
+
 def _sample_per_model(d: DataFrame, n: int, seed: int) -> DataFrame:
     """Up to n rows per model, uniformly without replacement, by seeded hash rank."""
     d = d.withColumn("_u", uniform_hash(seed, "uid", "pos"))

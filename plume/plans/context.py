@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plume.operators import cleaning, features, models, selection, summary
+from plume.operators import cleaning, features, models, response, selection, summary
 from plume.operators import quantiles, series
 from plume.operators.joins import run_bound_of
 from plume.session import materialize
@@ -112,6 +112,11 @@ class Stages:
 
     # ------------------------------------------------------------ modelling
 
+    @cached_property
+    def expected(self) -> DataFrame:
+        """Samples with the thrust that commands and pressure call for."""
+        return response.expected_thrust(self.read, self.runs, self.samples, run_bound=self.run_bound)
+
     @cached_property
     def matrix(self) -> DataFrame:
         """Training matrix of both splits (lag 10, window 10), computed once per job."""

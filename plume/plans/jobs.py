@@ -13,7 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plume.operators import (cleaning, evaluation, explore, features, models, sampling, selection,
+from plume.operators import (cleaning, evaluation, explore, features, models, response, sampling, selection,
                              summary, tuning, units)
 from plume.plans import pipelines
 from plume.plans.context import shared_stages
@@ -435,6 +435,22 @@ def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metric_intervals(shared_stages(spark, data_dir).predictions)
 
 
+def error_by_valve_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the ridge model by time since the valve last switched."""
+    st = shared_stages(spark, data_dir)
+    return evaluation.error_by_valve_phase(st.predictions, st.read)
+
+
+def expected_thrust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured thrust of every sample beside the thrust that commands and pressure call for."""
+    return shared_stages(spark, data_dir).expected.select("uid", "pos", "split", "thrust", "expected")
+
+
+def anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm thresholds on the deviation from expected thrust, and how many anomalies they reveal."""
+    return response.anomaly_detection(shared_stages(spark, data_dir).expected)
+
+
 def prediction_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled actual-versus-predicted points with a robust axis range."""
     return evaluation.prediction_scatter(shared_stages(spark, data_dir).predictions)
@@ -612,6 +628,13 @@ def refresh_run_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.refresh_run_table(spark, data_dir, root)
 
 
+def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run table with the delivered runs brought in."""
+    st = shared_stages(spark, data_dir)
+    return pipelines.merge_delivery(st.run_table, st.clean_register, ingest_delivery(spark, data_dir),
+                                    _root(spark, "merged"))
+
+
 def run_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run summaries maintained over the sample lines read as a stream."""
     st = shared_stages(spark, data_dir)

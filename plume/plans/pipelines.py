@@ -13,6 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plume.functions import split_of
 from plume.operators import cleaning, evaluation, explore, features, models, selection, summary, tuning
 from plume.plans.context import Stages, shared_stages
 from plume.session import materialize
@@ -113,6 +114,48 @@ def ingest_delivery(lines: DataFrame, clean_path: str | None = None) -> DataFram
         "path", "uid", "split", "status", "n_lines", "n_bad_lines", *summary.SUMMARY_COLUMNS)
 
 
+# Fields of a series file's name: run, protocol number, unit, inlet pressure and firing mode.
+FILE_NAME = r"^(\d+)_(\d+)_SN(\d+)_(\d+(?:\.\d+)?)bars_(.*)\.csv$"
+
+
+def register_from_names(delivered: DataFrame) -> DataFrame:
+    """Register lines of delivered files, as far as their names tell; ``readable`` is false for other names."""
+    name = F.substring_index("path", "/", -1)
+
+    def part(k: int):
+        return F.regexp_extract(name, FILE_NAME, k)
+
+    told = {"filename": name, "test_id": part(2).try_cast("bigint"), "sn": part(3).try_cast("bigint"),
+            "test_pressure": part(4).try_cast("double"), "test_mode": part(5)}
+    d = delivered.withColumns(told).withColumn("split", split_of("sn"))
+    unknown = {c: F.lit(None).cast("boolean" if c in cleaning.FLAG_COLUMNS else "double")
+               for c in tables.REGISTER_COLUMNS if c not in ("uid", *told)}
+    return d.withColumns({**unknown, "readable": name.rlike(FILE_NAME) & F.col("test_id").isNotNull() & F.col("sn").isNotNull()})
+
+
+def merge_delivery(table: DataFrame, register: DataFrame, delivery: DataFrame, root: str) -> DataFrame:
+    """Bring the usable files of a delivery into the run table; the merged table is written and returned.
+
+    ``delivery`` comes from :func:`ingest_delivery`, ``register`` is the cleaned register. Runs that the register
+    lacks get the line that their file name tells. Files whose name tells none are written to
+    ``set_aside``. Of several files for one run the first path counts. A delivered run replaces the
+    stored one, so merging a delivery again changes nothing.
+    """
+    known = register.columns
+    ok = register_from_names(delivery.where("status = 'ok'").drop("split"))
+    listed = ok.join(register.select("uid").withColumn("listed", F.lit(True)), "uid", "left")
+    listed = materialize(listed.withColumn("listed", F.coalesce("listed", F.lit(False))))
+    usable = F.col("uid").isNotNull() & (F.col("listed") | F.col("readable"))
+    store.save_table(listed.where(~usable).select("path", "uid"), f"{root}/set_aside")
+    first = listed.where(usable).groupBy("uid").agg(F.min_by(F.struct(*listed.columns), "path").alias("r")).select("r.*")
+    summaries = first.where("listed").select("uid", *summary.SUMMARY_COLUMNS)
+    columns = [*known, *summary.SUMMARY_COLUMNS]
+    fresh = materialize(register.join(summaries, "uid").select(*columns)
+                        .unionByName(first.where("not listed").select(*columns)))
+    kept = table.select(*columns).join(fresh.select("uid"), "uid", "left_anti")
+    return store.save_table(kept.unionByName(fresh), f"{root}/run_table")
+
+
 # ------------------------------------------------------------ training
 
 DEFAULT_MODELS = ("ridge", "hist_gradient_boosting")
