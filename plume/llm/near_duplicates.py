@@ -35,6 +35,11 @@ ESTIMATE_MARGIN = 0.2
 # Words of one block of candidates, which one task holds.
 BLOCK_WORDS = 4_000_000
 
+# Sets are equal when their sizes and both 64-bit sums over their shingles are: a digest of 128 bits.
+SET_DIGEST = ("set_sum", "set_check")
+# Parts into which the copies of one text are dealt.
+COPY_DEALS = 32
+
 # An empty bucket takes the register of the first filled bucket in its own fixed order.
 _ORDER = np.argsort(np.random.Generator(np.random.PCG64(7)).random((REGISTERS, REGISTERS)), axis=1)
 
@@ -95,13 +100,14 @@ def _sign(size: int):
             bands = rolling(codes.reshape(-1), BAND_REGISTERS)[::BAND_REGISTERS].reshape(-1, BANDS)
             bands = mix(mix(bands) + np.arange(BANDS, dtype=np.uint64))
             full = np.diff(offsets) > 0
-            sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64))[offsets]
+            totals = [np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(k)), dtype=np.uint64))[offsets]
+                      for k in (1, 2)]
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()),
-                pa.array((sums[1:] - sums[:-1]).view(np.int64)),
+                *[pa.array((t[1:] - t[:-1]).view(np.int64)) for t in totals],
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(full * BANDS)).astype(np.int32),
                                          bands[full].reshape(-1).view(np.int64))],
-                ["doc_id", "n_shingles", "set_sum", "bands"])
+                ["doc_id", "n_shingles", *SET_DIGEST, "bands"])
     return run
 
 
@@ -157,17 +163,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     Documents whose shingle sets share at least ``percent`` of their union are
     linked; component_id is the smallest doc_id reachable by links, and only that
-    document is kept. Letters A-Z count as a-z. A null or blank text has no shingles and no links. Only doc_id and
+    document is kept. Links are confirmed on the full sets, and equal sets by a 128-bit digest of them. Letters A-Z count as a-z. A null or blank text has no shingles and no links. Only doc_id and
     text are read. A row that repeats another is linked with it. A row without doc_id is
     its own component, null, and kept.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = materialize(docs.mapInArrow(
-        _sign(shingle_words), "doc_id long, n_shingles long, set_sum long, bands array<long>"))
+        _sign(shingle_words), "doc_id long, n_shingles long, set_sum long, set_check long, bands array<long>"))
     full = signed.where("n_shingles > 0 and doc_id is not null")
-    # equal sets first: one document stands for all its copies
-    same = full.groupBy("set_sum", "n_shingles").agg(F.min("doc_id").alias("model"), F.count("*").alias("n"))
-    copies = (full.join(same.where("n > 1"), ["set_sum", "n_shingles"]).where("doc_id != model")
+    # equal sets first: one document stands for all its copies, which are dealt out to several tasks
+    same = full.groupBy(*SET_DIGEST, "n_shingles").agg(F.min("doc_id").alias("model"), F.count("*").alias("n"))
+    same = same.where("n > 1").withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(COPY_DEALS - 1))))
+    dealt_full = full.withColumn("deal", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_DEALS)).cast("int"))
+    copies = (dealt_full.join(same, [*SET_DIGEST, "n_shingles", "deal"]).where("doc_id != model")
               .select(F.col("doc_id").alias("a"), F.col("model").alias("b")))
     models = full.join(copies.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
     bands = models.select("doc_id", F.explode("bands").alias("band"))
