@@ -11,6 +11,8 @@ tails carried forward, so a long run never lands in one task.
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,21 +194,29 @@ def one_hot_mode(table: DataFrame, modes: list[str]) -> DataFrame:
     """One boolean ``mode_<value>`` column per firing mode in ``modes``; drops test_mode.
 
     ``modes`` is the sorted list of observed values (see :func:`observed_modes`). Column names
-    ignore case, so of values that differ in nothing else the later ones get a number: ``mode_<value>_2``.
+    ignore case, so a value whose name is taken gets the first free number: ``mode_<value>_2``.
     """
-    seen: dict[str, int] = {}
+    taken = {c.lower() for c in table.columns}
     names = []
     for mode in modes:
-        n = seen[mode.lower()] = seen.get(mode.lower(), 0) + 1
-        names.append(f"mode_{mode}" + (f"_{n}" if n > 1 else ""))
+        free = chain([f"mode_{mode}"], (f"mode_{mode}_{n}" for n in count(2)))
+        names.append(next(name for name in free if name.lower() not in taken))
+        taken.add(names[-1].lower())
     return table.select(
         *[c for c in table.columns if c != "test_mode"],
         *[F.col("test_mode").eqNullSafe(F.lit(m)).alias(name) for m, name in zip(modes, names)])
 
 
+# Firing modes that may become columns of their own.
+MOST_MODES = 1_000
+
+
 def observed_modes(table: DataFrame) -> list[str]:
-    """Sorted distinct firing modes (a handful of values, brought to the driver)."""
-    return sorted(r[0] for r in table.select("test_mode").distinct().collect() if r[0] is not None)
+    """Sorted distinct firing modes; fails if there are more than MOST_MODES."""
+    modes = table.select("test_mode").where("test_mode is not null").distinct().limit(MOST_MODES + 1).collect()
+    if len(modes) > MOST_MODES:
+        raise ValueError(f"more than {MOST_MODES} firing modes: test_mode does not hold categories")
+    return sorted(r.test_mode for r in modes)
 
 
 # Columns left out of the run-level modelling view.
