@@ -146,3 +146,14 @@ def test_first_trees_equal_a_shorter_fit(spark, scratch):
     store.save_model(long, f"{scratch}/model")
     loaded = store.load_model(spark, f"{scratch}/model")
     assert [r.prediction for r in loaded.predict(train).orderBy("uid").collect()] == want
+
+
+def test_boosted_trees_fit_the_best_steps(spark):
+    rows = [(i, p, float(i % 10), float(i % 7), 4.0 * (i % 10 > 6) - 2.0 * (i % 7 > 2)) for i in range(100) for p in range(7)]
+    train = spark.createDataFrame(rows, "uid long, pos long, a double, b double, label double").repartition(5)
+    model = models.fit_boosted_trees(train, iterations=1, rate=1.0, depth=2, features=["a", "b"], early_stopping=False)
+    tree, = model.spark_model.trees
+    assert tree.feature[0] == 0 and model.spark_model.edges[0][tree.cut[0]] == 6.0
+    assert all(abs(r.prediction - r.label) < 1e-5 for r in model.predict(train).collect())
+    stopped = models.fit_boosted_trees(train, iterations=100, rate=1.0, depth=2, features=["a", "b"])
+    assert stopped.spark_model.getNumTrees < 100
