@@ -80,3 +80,15 @@ def test_quantiles_aggregate_before_the_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     above = plan[:plan.index("SortMergeJoin")]
     assert "Exchange hashpartitioning(g" in above and "partial_collect_list" in above[above.index("Exchange"):]
+
+
+def test_malformed_runs_are_left_out_without_shuffling_samples(spark):
+    st = Stages(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matrix = features.training_matrix(st.read, st.runs, st.samples, run_bound=st.run_bound)
+        plan = matrix._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    anti = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert anti and all("BroadcastHashJoin" in line for line in anti)

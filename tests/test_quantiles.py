@@ -33,3 +33,14 @@ def test_no_more_values_than_the_bound_lie_in_a_bracket(spark, monkeypatch):
     for r in quantiles._brackets(rows, ["g"], PROBS, 20).collect():
         for a, b in zip(r["_a"], r["_b"]):
             assert ((data[r.g] > a) & (data[r.g] < b)).sum() <= 20
+
+
+def test_values_stay_in_place_when_groups_are_known_to_be_few(spark):
+    rows = spark.range(3000).selectExpr("id % 7 AS g", "sqrt(id) AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = quantiles.exact_quantiles(rows, ["g"], "v", [0.3], ["q"], group_bound=7)
+        assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+        assert sorted(few.collect()) == sorted(quantiles.exact_quantiles(rows, ["g"], "v", [0.3], ["q"]).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
