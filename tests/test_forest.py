@@ -51,3 +51,8 @@ def test_equal_labels_give_single_leaves(spark):
     rows = spark.range(50).selectExpr("id AS uid", "0L AS pos", "id * 1D AS a", "id % 3 * 1D AS b", "2.5D AS label")
     found, _ = predictions(fit(rows), rows)
     assert (found == 2.5).all()
+
+
+def test_forest_importance_is_ranked_and_sums_to_one(spark, train):
+    ranked = models.feature_importance(spark, [fit(train, depth=3)]).orderBy("rank").collect()
+    assert [r.feature for r in ranked] == ["a", "b"] and sum(r.importance for r in ranked) == pytest.approx(1)
