@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plume.llm import near_duplicates, packing, quality, repeats, secrets
 from plume.llm.tokens import default_tokenizer
-from plume.session import materialize, work_path
+from plume.session import limit_text_batches, materialize, work_path
 from plume.sources.tables import load_table
 
 
@@ -40,6 +40,7 @@ def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 
 def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents that ``judge`` does not give ``kept`` false."""
+    limit_text_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), _whole(docs))
     # stored, so that each row has the same number whenever it is read
     loose = materialize(rows.where("key is null").withColumn("key", F.monotonically_increasing_id() + FIRST_KEY))
@@ -63,6 +64,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has too."""
+    limit_text_batches(spark)
     cut = (repeats.find_repeats(docs, with_text=True).where("kept_text is not null")
            .select(F.col("doc_id").alias("key"), "kept_text").dropDuplicates(["key"]))
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), _whole(docs)).join(cut, "key", "left")
@@ -84,6 +86,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the texts and pack them into sequences of 2048 tokens, with the ids of each piece."""
+    limit_text_batches(spark)
     return packing.pack(docs, default_tokenizer(), with_ids=True)
 
 
