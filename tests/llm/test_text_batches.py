@@ -1,5 +1,7 @@
 """Rows with long texts go to Python in small batches."""
 
+import pyarrow as pa
+
 from plume.session import TEXT_BATCH_ROWS, limit_text_batches
 
 
@@ -12,7 +14,7 @@ def test_text_batches_are_small_and_a_smaller_setting_stays(spark):
             limit_text_batches(spark)
             assert spark.conf.get(key) == str(want)
             sizes = spark.range(3000, numPartitions=1).mapInArrow(
-                lambda batches: (b.slice(0, 1).set_column(0, "id", [[b.num_rows]]) for b in batches), "id long")
+                lambda batches: (pa.record_batch([pa.array([b.num_rows])], ["id"]) for b in batches), "id long")
             assert max(r.id for r in sizes.collect()) == want
     finally:
         spark.conf.set(key, before)
