@@ -264,3 +264,13 @@ def test_modes_that_differ_in_case_get_columns_of_their_own(spark, scratch):
     hot = features.one_hot_mode(table, features.observed_modes(table))
     hot.write.parquet(f"{scratch}/modes")
     assert hot.columns == ["uid", "mode_Pulse", "mode_pulse_2"] and [r.mode_pulse_2 for r in hot.orderBy("uid").collect()] == [False, True, False]
+
+
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_lags_places_and_row_counts_over_blocks(spark, block):
+    places = {1: [0, 1, 5, 6, 7, 20], 2: [4]}
+    df = spark.createDataFrame([(u, p, float(p)) for u, ps in places.items() for p in ps], "uid bigint, pos bigint, v double")
+    out = {(r.uid, r.pos): (r.v_lag1, r.v_lag4, r.row_idx, r.n_rows)
+           for r in with_lags(df, ["uid"], "pos", {"v": [1, 4]}, block=block).collect()}
+    assert out == {(u, p): (ps[i - 1] if i else None, ps[i - 4] if i > 3 else None, i, len(ps))
+                   for u, ps in places.items() for i, p in enumerate(ps)}

@@ -1,5 +1,7 @@
 """Plan properties: no Python in the row path, ordered windows keyed by run and block."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -92,3 +94,21 @@ def test_malformed_runs_are_left_out_without_shuffling_samples(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     anti = [line for line in plan.splitlines() if "LeftAnti" in line]
     assert anti and all("BroadcastHashJoin" in line for line in anti)
+
+
+def test_code_of_the_training_matrix_can_be_compiled(spark, stages, capsys):
+    # Java only interprets methods of more than 8,000 bytes
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        features.training_matrix(stages.read, stages.runs, stages.samples, run_bound=stages.run_bound).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_samples_are_stored_without_columns_that_cleaning_no_longer_needs(stages, monkeypatch):
+    stored = []
+    monkeypatch.setattr(cleaning, "materialize", lambda df: stored.append(df.columns) or df)
+    cleaning.clean_samples(stages.read, stages.audit, run_bound=stages.run_bound)
+    assert stored == [[*cleaning.CLEAN_SAMPLE_COLUMNS, "_missing"]]
