@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plume.operators import features, models, selection, tuning
+from plume.operators import boosting, features, models, selection, tuning
 from plume.operators import moments as mo
 from plume.plans.context import Stages
 from plume.sources import store
@@ -157,3 +157,30 @@ def test_boosted_trees_fit_the_best_steps(spark):
     assert all(abs(r.prediction - r.label) < 1e-5 for r in model.predict(train).collect())
     stopped = models.fit_boosted_trees(train, iterations=100, rate=1.0, depth=2, features=["a", "b"])
     assert stopped.spark_model.getNumTrees < 100
+
+
+def test_boosting_puts_small_batches_together_into_blocks(spark):
+    rows = spark.range(0, 5000, 1, 1).select(F.col("id").cast("double").alias("a"), F.col("id").cast("double").alias("label"))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000")
+    try:
+        blocks = boosting._blocks(rows, ["a"], F.col("a") < 10, [np.array([99.0, 2500.0])], 1.0).collect()
+    finally:
+        spark.conf.set(key, before)
+    (bins, rest, fit), = blocks
+    assert fit == 4990 and np.bincount(bins[0]).tolist() == [100, 2401, 2499] and sorted(rest) == list(range(-1, 4999))
+
+
+def test_small_trees_lead_rows_to_the_same_leaves_as_large_ones(monkeypatch):
+    draw = np.random.default_rng(1)
+    tree, level = boosting.Tree(), [0]
+    for tree.depth in range(1, 6):
+        # the last node of a larger level stays a leaf
+        inner = level[:-1] if len(level) > 4 else level
+        first = [tree.split(node, int(draw.integers(3)), int(draw.integers(20, 235)), (0.0, 0.0)) for node in inner]
+        level = [node for child in first for node in (child, child + 1)]
+    bins = draw.integers(0, 255, (3, 4000)).astype(np.uint8)
+    small = tree.leaves(bins)
+    monkeypatch.setattr(boosting, "SMALL_TREE", 0)
+    assert small.tolist() == tree.leaves(bins).tolist() and len(set(small.tolist())) > 5
